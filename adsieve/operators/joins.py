@@ -1,0 +1,21 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner",
+                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join, broadcasting ``right`` only when it holds at most ``max_rows`` rows.
+
+    Beyond the limit the join is left to the planner: a shuffled join, with
+    adaptive execution splitting skewed partitions of a hot key.
+    """
+    if right.limit(max_rows + 1).count() <= max_rows:
+        right = F.broadcast(right)
+    return left.join(right, on, how)
