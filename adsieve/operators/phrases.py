@@ -87,8 +87,8 @@ def token_rows(annotated: DataFrame, *arrays: str) -> DataFrame:
 
 def remove_stopwords(lemma_rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Lemma rows whose lemma is not a stop word (positions keep their gaps)."""
-    stops = stop_words.select(F.col("word").alias("_stop"))
-    kept = join_checked(lemma_rows, stops, lemma_rows["lemma"] == stops["_stop"], "left_anti")
+    stops = stop_words.select(F.col("word").alias("lemma"))
+    kept = join_checked(lemma_rows, stops, "lemma", "left_anti")
     return kept.select("posting_id", "pos", "lemma")
 
 

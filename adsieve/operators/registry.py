@@ -56,18 +56,18 @@ def repeat_offenders(registry: DataFrame, batch: DataFrame, threshold: int = THR
 
 def exclude_offenders(batch: DataFrame, offenders: DataFrame) -> DataFrame:
     """Batch records whose company is not an offender (no-company records kept)."""
-    keys = offenders.select(F.col("company_profile").alias("_offender"))
+    keys = offenders.select(F.col("company_profile").alias("_company"))
     tagged = batch.withColumn("_company", company(F.col("company_profile")))
-    kept = join_checked(tagged, keys, tagged["_company"] == keys["_offender"], "left_anti")
+    kept = join_checked(tagged, keys, "_company", "left_anti")
     return kept.drop("_company")
 
 
 def blocked_records(batch: DataFrame, offenders: DataFrame) -> DataFrame:
     """Batch records of offender companies, with the offender's registry value."""
-    keys = offenders.select(F.col("company_profile").alias("_offender"), F.col("fake_ads").alias("registry_before"))
+    keys = offenders.select(F.col("company_profile").alias("_company"), F.col("fake_ads").alias("registry_before"))
     tagged = batch.withColumn("_company", company(F.col("company_profile")))
-    hit = join_checked(tagged, keys, tagged["_company"] == keys["_offender"], "inner")
-    return hit.drop("_company", "_offender")
+    hit = join_checked(tagged, keys, "_company", "inner")
+    return hit.drop("_company")
 
 
 def bump_offenders(offenders: DataFrame) -> DataFrame:
@@ -106,7 +106,8 @@ def screen_batch(registry: DataFrame, batch: DataFrame, scorer, threshold: int =
     """
     offenders = repeat_offenders(registry, batch, threshold)
     scored = scorer(exclude_offenders(batch, offenders))
-    increments = bump_offenders(offenders).unionByName(flagged_counts(scored))
+    once = offenders.select("company_profile", F.lit(1).cast("bigint").alias("fake_ads"))
+    increments = once.unionByName(flagged_counts(scored))
     return accumulate_counts(registry, increments), offenders, scored
 
 
