@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from adsieve.functions import text as tx
 from adsieve.operators import phrases as pp
 from adsieve.operators.cleaning import dedupe_postings
+from adsieve.operators.partitioning import spread
 from adsieve.session import work_dir
 from adsieve.sources.tables import read_table
 
@@ -16,7 +17,9 @@ from adsieve.sources.tables import read_table
 def ad_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(posting_id, full_description) once per ad."""
     postings = read_table(spark, data_dir, "postings")
-    return dedupe_postings(postings.select("posting_id", tx.joined_text().alias("full_description")))
+    texts = postings.select("posting_id", tx.joined_text().alias("full_description"))
+    # Hash-partitioning by posting_id also serves the de-duplication, so this is the only shuffle.
+    return dedupe_postings(spread(texts, "posting_id"))
 
 
 def annotated_ads(spark: SparkSession, data_dir: str) -> DataFrame:
