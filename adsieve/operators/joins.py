@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (counting stops past the limit)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner",
-                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 max_rows: int = BROADCAST_ROW_LIMIT, small: bool | None = None) -> DataFrame:
     """Join, broadcasting ``right`` only when it holds at most ``max_rows`` rows.
 
-    Beyond the limit the join is left to the planner: a shuffled join, with
-    adaptive execution splitting skewed partitions of a hot key.
+    ``small`` passes in a size check already made.  Beyond the limit the join
+    is left to the planner: a shuffled join, with adaptive execution
+    splitting skewed partitions of a hot key.
     """
-    if right.limit(max_rows + 1).count() <= max_rows:
+    if small is None:
+        small = fits_broadcast(right, max_rows)
+    if small:
         right = F.broadcast(right)
     return left.join(right, on, how)

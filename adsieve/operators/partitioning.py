@@ -25,13 +25,21 @@ def estimated_bytes(df: DataFrame) -> int:
         return 0
 
 
-def cpu_partitions(df: DataFrame, target_bytes: int = TARGET_BYTES) -> int:
-    cores = df.sparkSession.sparkContext.defaultParallelism
+def cpu_partitions(df: DataFrame, target_bytes: int = TARGET_BYTES, floor: int | None = None) -> int:
+    """Partitions for ``df``: one per ``target_bytes``, at least ``floor`` (2 x cores by default)."""
+    if floor is None:
+        floor = 2 * df.sparkSession.sparkContext.defaultParallelism
     by_size = math.ceil(estimated_bytes(df) / target_bytes)
-    return max(2 * cores, min(by_size, MAX_PARTITIONS))
+    return max(floor, min(by_size, MAX_PARTITIONS))
 
 
-def spread(df: DataFrame, *keys: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
-    """Repartition for CPU-heavy work, hashing by ``keys`` when given."""
-    n = cpu_partitions(df, target_bytes)
+def spread(df: DataFrame, *keys: str, target_bytes: int = TARGET_BYTES, floor: int | None = None) -> DataFrame:
+    """Repartition for CPU-heavy work, hashing by ``keys`` when given.
+
+    With ``floor=1`` a small input is left as it is (no shuffle), which suits
+    micro-batches whose fixed cost outweighs their work.
+    """
+    n = cpu_partitions(df, target_bytes, floor)
+    if n <= 1 and not keys:
+        return df
     return df.repartition(n, *keys) if keys else df.repartition(n)

@@ -54,19 +54,19 @@ def repeat_offenders(registry: DataFrame, batch: DataFrame, threshold: int = THR
     return above.join(company_ad_counts(batch), "company_profile", "inner")
 
 
-def exclude_offenders(batch: DataFrame, offenders: DataFrame) -> DataFrame:
+def exclude_offenders(batch: DataFrame, offenders: DataFrame, small: bool | None = None) -> DataFrame:
     """Batch records whose company is not an offender (no-company records kept)."""
     keys = offenders.select(F.col("company_profile").alias("_company"))
     tagged = batch.withColumn("_company", company(F.col("company_profile")))
-    kept = join_checked(tagged, keys, "_company", "left_anti")
+    kept = join_checked(tagged, keys, "_company", "left_anti", small=small)
     return kept.drop("_company")
 
 
-def blocked_records(batch: DataFrame, offenders: DataFrame) -> DataFrame:
+def blocked_records(batch: DataFrame, offenders: DataFrame, small: bool | None = None) -> DataFrame:
     """Batch records of offender companies, with the offender's registry value."""
     keys = offenders.select(F.col("company_profile").alias("_company"), F.col("fake_ads").alias("registry_before"))
     tagged = batch.withColumn("_company", company(F.col("company_profile")))
-    hit = join_checked(tagged, keys, "_company", "inner")
+    hit = join_checked(tagged, keys, "_company", "inner", small=small)
     return hit.drop("_company")
 
 
@@ -98,17 +98,62 @@ def registry_upsert(current: DataFrame, updates: DataFrame, key: str = "company_
     return kept.unionByName(updates.select(key, "fake_ads"))
 
 
-def screen_batch(registry: DataFrame, batch: DataFrame, scorer, threshold: int = THRESHOLD):
+def registry_step(registry: DataFrame, offenders: DataFrame, scored: DataFrame, flag: str = "prediction") -> DataFrame:
+    """(company_profile, fake_ads_before, fake_ads_after) for every company after one batch.
+
+    Registry rows, one +1 row per offender and one +1 row per flagged record
+    with a company go through a single aggregation by company, which yields
+    the new registry and the change log together.  Map-side partial
+    aggregation collapses a hot company's rows before the shuffle.
+    """
+    current = registry_rows(registry).select(
+        "company_profile", F.col("fake_ads").alias("_before"), F.lit(0).cast("bigint").alias("_add")
+    )
+    bumps = offenders.select("company_profile", F.lit(None).cast("bigint").alias("_before"),
+                             F.lit(1).cast("bigint").alias("_add"))
+    flagged = (
+        scored.where(F.col(flag) == 1)
+        .select(company(F.col("company_profile")).alias("company_profile"))
+        .where(F.col("company_profile").isNotNull())
+        .select("company_profile", F.lit(None).cast("bigint").alias("_before"), F.lit(1).cast("bigint").alias("_add"))
+    )
+    step = current.unionByName(bumps).unionByName(flagged).groupBy("company_profile").agg(
+        F.max("_before").alias("fake_ads_before"), F.sum("_add").alias("_added")
+    )
+    return step.select(
+        "company_profile",
+        "fake_ads_before",
+        (F.coalesce(F.col("fake_ads_before"), F.lit(0)) + F.col("_added")).cast("bigint").alias("fake_ads_after"),
+    )
+
+
+def screen_batch(registry: DataFrame, batch: DataFrame, scorer, threshold: int = THRESHOLD,
+                 offenders: DataFrame | None = None, small: bool | None = None):
     """Apply the registry rule to one batch.
 
     ``scorer`` maps the unblocked records to the same rows plus a numeric
-    ``prediction`` (1 = flagged).  Returns ``(new_registry, offenders, scored)``.
+    ``prediction`` (1 = flagged).  ``offenders`` (and its size check
+    ``small``) may be passed in when the caller has already computed them.
+    Returns ``(new_registry, offenders, scored)``.
     """
-    offenders = repeat_offenders(registry, batch, threshold)
-    scored = scorer(exclude_offenders(batch, offenders))
-    once = offenders.select("company_profile", F.lit(1).cast("bigint").alias("fake_ads"))
-    increments = once.unionByName(flagged_counts(scored))
-    return accumulate_counts(registry, increments), offenders, scored
+    step, offenders, scored = screen_step(registry, batch, scorer, threshold, offenders, small)
+    return step.select("company_profile", F.col("fake_ads_after").alias("fake_ads")), offenders, scored
+
+
+def screen_step(registry: DataFrame, batch: DataFrame, scorer, threshold: int = THRESHOLD,
+                offenders: DataFrame | None = None, small: bool | None = None):
+    """Like ``screen_batch`` but returns the before/after table of ``registry_step``."""
+    if offenders is None:
+        offenders = repeat_offenders(registry, batch, threshold)
+    scored = scorer(exclude_offenders(batch, offenders, small))
+    return registry_step(registry, offenders, scored), offenders, scored
+
+
+def changed(step: DataFrame) -> DataFrame:
+    """Rows of a registry step whose value changed or appeared."""
+    return step.where(
+        F.col("fake_ads_before").isNull() | (F.col("fake_ads_after") != F.col("fake_ads_before"))
+    )
 
 
 def registry_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -66,3 +66,12 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders holding files that match ``pattern``, in one listing call."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    found = fs.globStatus(hpath)
+    if found is None:
+        return []
+    return [status.getPath().getParent().getName() for status in found]
