@@ -50,18 +50,60 @@ def annotate(ads: DataFrame, lemma_map: Column, lexicon_map: Column, suffix_map:
     return d
 
 
+def fits_in_row(df: DataFrame, limit: int = DICTIONARY_LIMIT) -> bool:
+    return df.limit(limit + 1).count() <= limit
+
+
 def annotate_with_tables(ads: DataFrame, lemma_forms: DataFrame, pos_lexicon: DataFrame,
-                         pos_suffixes: DataFrame, text: str = "full_description") -> DataFrame:
+                         pos_suffixes: DataFrame, text: str = "full_description",
+                         limit: int = DICTIONARY_LIMIT) -> DataFrame:
+    """Annotation with dictionaries as in-row maps, or by joins when one is too large."""
+    small = all(fits_in_row(d, limit) for d in (lemma_forms, pos_lexicon, pos_suffixes))
+    if not small:
+        return annotate_by_joins(ads, lemma_forms, pos_lexicon, pos_suffixes, text)
     return annotate(
         ads,
-        dictionary_map(lemma_forms, "form", "lemma"),
-        dictionary_map(pos_lexicon, "word", "tag"),
-        dictionary_map(pos_suffixes, "suffix", "tag"),
+        dictionary_map(lemma_forms, "form", "lemma", limit),
+        dictionary_map(pos_lexicon, "word", "tag", limit),
+        dictionary_map(pos_suffixes, "suffix", "tag", limit),
         longest_suffix(pos_suffixes),
         text,
     )
 
 
+def annotate_by_joins(ads: DataFrame, lemma_forms: DataFrame, pos_lexicon: DataFrame, pos_suffixes: DataFrame,
+                      text: str = "full_description") -> DataFrame:
+    """The same annotation for dictionaries of any size, as joins over token rows.
+
+    Tokens are exploded (no shuffle), looked up by equi-joins (broadcast
+    when a dictionary's size allows, shuffled otherwise), and gathered back
+    into per-ad arrays ordered by position: one shuffle of the tokens.
+    """
+    with_tokens = ads.withColumn("tokens", ph.tokens(F.col(text)))
+    rows = with_tokens.select("posting_id", F.posexplode_outer("tokens").alias("pos", "token"))
+    forms = lemma_forms.select(F.col("form").alias("token"), F.col("lemma").alias("_lemma"))
+    rows = join_checked(rows, forms, "token", "left").withColumn("lemma", F.coalesce("_lemma", "token"))
+    words = pos_lexicon.select(F.col("word").alias("lemma"), F.col("tag").alias("_word_tag"))
+    rows = join_checked(rows, words, "lemma", "left")
+    max_suffix = longest_suffix(pos_suffixes)
+    for k in range(max_suffix, 0, -1):
+        sfx = pos_suffixes.where(F.length("suffix") == k).select(
+            F.col("suffix").alias(f"_s{k}"), F.col("tag").alias(f"_t{k}")
+        )
+        cond = F.when(F.length("lemma") >= k, F.substring("lemma", -k, k))
+        rows = join_checked(rows.withColumn(f"_k{k}", cond), sfx, F.col(f"_k{k}") == F.col(f"_s{k}"), "left")
+    tag = F.coalesce(F.col("_word_tag"), *(F.col(f"_t{k}") for k in range(max_suffix, 0, -1)), F.lit(ph.DEFAULT_TAG))
+    entries = F.when(F.col("token").isNotNull(), F.struct("pos", "token", "lemma", tag.alias("tag")))
+    gathered = rows.groupBy("posting_id").agg(F.array_sort(F.collect_list(entries)).alias("_t"))
+    arrays = gathered.select(
+        "posting_id",
+        F.transform("_t", lambda x: x["lemma"]).alias("lemmas"),
+        F.transform("_t", lambda x: x["tag"]).alias("tags"),
+    )
+    annotated = with_tokens.join(arrays, "posting_id", "left")
+    return ph.add_phrase_matches(annotated)
+
+
 def explode_elements(df: DataFrame, array: Column, keep=("posting_id",), name: str = "_e",
                      with_pos: bool = False) -> DataFrame:
     """One row per array element (rows with empty arrays vanish).

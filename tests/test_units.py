@@ -204,3 +204,15 @@ def test_upsert_replaces_and_inserts(spark):
     twice = rg.registry_upsert(once, updates)
     assert {r[0]: r[1] for r in once.collect()} == {"A": 5, "B": 7, "C": 2}
     assert sorted(twice.collect()) == sorted(once.collect())
+
+
+def test_join_path_equals_map_path(spark, sf0001):
+    from adsieve.plans import text
+    from adsieve.sources.tables import read_table
+
+    ads = text.ad_texts(spark, sf0001)
+    tables = [read_table(spark, sf0001, t) for t in ("lemma_forms", "pos_lexicon", "pos_suffixes")]
+    by_maps = pp.annotate_with_tables(ads, *tables)
+    by_joins = pp.annotate_with_tables(ads, *tables, limit=5)
+    cols = ["posting_id", "tokens", "lemmas", "tags", "matches"]
+    assert sorted(by_maps.select(*cols).collect()) == sorted(by_joins.select(*cols).collect())
