@@ -216,3 +216,16 @@ def test_join_path_equals_map_path(spark, sf0001):
     by_joins = pp.annotate_with_tables(ads, *tables, limit=5)
     cols = ["posting_id", "tokens", "lemmas", "tags", "matches"]
     assert sorted(by_maps.select(*cols).collect()) == sorted(by_joins.select(*cols).collect())
+
+
+def test_distributed_ranking_equals_window_ranking(spark, scratch_dir):
+    import os
+
+    rows = [("a", f"v{i % 37}") for i in range(500)] + [("b", f"w{i % 5}") for i in range(40)] + [("b", None)] * 3
+    df = spark.createDataFrame(rows, "c string, v string").select(
+        F.when(F.col("c") == "a", F.col("v")).alias("x"), F.when(F.col("c") == "b", F.col("v")).alias("y")
+    )
+    by_window = en.category_indexes(df, ["x", "y"]).collect()
+    by_ranges = en.category_indexes(df, ["x", "y"], scratch=os.path.join(scratch_dir, "ranks")).collect()
+    assert sorted(((r.column_name, r.value, r.rows, r.idx) for r in by_window), key=str) == \
+        sorted(((r.column_name, r.value, r.rows, r.idx) for r in by_ranges), key=str)
