@@ -29,19 +29,40 @@ def dictionary_map(df: DataFrame, key: str, value: str, limit: int = DICTIONARY_
     The table's size is checked first: the map travels with every task, so
     only bounded dictionaries may take this path.
     """
-    rows = df.limit(limit + 1).count()
-    if rows > limit:
-        raise ValueError(f"dictionary has more than {limit} entries; join it as a table instead")
+    _check_size(df, limit)
     return df.select(F.map_from_entries(F.collect_list(F.struct(F.col(key), F.col(value))))).scalar()
 
 
+def bucketed_map(df: DataFrame, key: str, value: str, limit: int = DICTIONARY_LIMIT) -> Column:
+    """A dictionary as a map from first character to a map of its entries.
+
+    Looked up with ``phrases.lookup``; computed once as a scalar subquery
+    after the same size check as ``dictionary_map``.
+    """
+    _check_size(df, limit)
+    inner = (
+        df.groupBy(ph.bucket_of(F.col(key)).alias("_b"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), F.col(value)))).alias("_m"))
+    )
+    return inner.select(F.map_from_entries(F.collect_list(F.struct("_b", "_m")))).scalar()
+
+
+def _check_size(df: DataFrame, limit: int) -> None:
+    if df.limit(limit + 1).count() > limit:
+        raise ValueError(f"dictionary has more than {limit} entries; join it as a table instead")
+
+
 def longest_suffix(suffixes: DataFrame, column: str = "suffix") -> int:
     return suffixes.agg(F.max(F.length(column))).first()[0] or 0
 
 
 def annotate(ads: DataFrame, lemma_map: Column, lexicon_map: Column, suffix_map: Column, max_suffix: int,
              text: str = "full_description") -> DataFrame:
-    """Adds tokens, lemmas, tags and phrase matches to each ad row."""
+    """Adds tokens, lemmas, tags and phrase matches to each ad row.
+
+    ``lemma_map`` and ``lexicon_map`` are bucketed maps (``bucketed_map``);
+    ``suffix_map`` is a plain map of suffix to tag.
+    """
     d = ads.withColumns({"_lm": lemma_map, "_xm": lexicon_map, "_sm": suffix_map})
     d = d.withColumn("tokens", ph.tokens(F.col(text)))
     d = d.withColumn("lemmas", ph.lemmas(F.col("tokens"), F.col("_lm")))
@@ -63,8 +84,8 @@ def annotate_with_tables(ads: DataFrame, lemma_forms: DataFrame, pos_lexicon: Da
         return annotate_by_joins(ads, lemma_forms, pos_lexicon, pos_suffixes, text)
     return annotate(
         ads,
-        dictionary_map(lemma_forms, "form", "lemma", limit),
-        dictionary_map(pos_lexicon, "word", "tag", limit),
+        bucketed_map(lemma_forms, "form", "lemma", limit),
+        bucketed_map(pos_lexicon, "word", "tag", limit),
         dictionary_map(pos_suffixes, "suffix", "tag", limit),
         longest_suffix(pos_suffixes),
         text,
