@@ -229,3 +229,33 @@ def test_distributed_ranking_equals_window_ranking(spark, scratch_dir):
     by_ranges = en.category_indexes(df, ["x", "y"], scratch=os.path.join(scratch_dir, "ranks")).collect()
     assert sorted(((r.column_name, r.value, r.rows, r.idx) for r in by_window), key=str) == \
         sorted(((r.column_name, r.value, r.rows, r.idx) for r in by_ranges), key=str)
+
+
+def test_relational_helpers(spark):
+    from adsieve.operators import relational as rl
+
+    df = spark.createDataFrame(
+        [(3, "t", "c", 1.0), (1, "t", "a", 1.0), (1, "t", "a", 1.0), (2, "f", "", 1.0), (4, "t", "b", 0.0)],
+        "posting_id long, fraudulent string, company_profile string, prediction double",
+    )
+    assert [r.posting_id for r in rl.preview(df, 2).collect()] == [1, 1]
+    assert [r.posting_id for r in rl.class_examples(df, "company_profile", n=2).collect()] == [1, 3]
+    assert rl.union_all(df, df, df).count() == 15
+    assert sorted(r[0] for r in rl.distinct_keys(df).collect()) == ["a", "b", "c"]
+    assert sorted(r.posting_id for r in rl.flagged_predictions(df, exclude=("c",)).collect()) == [1, 1]
+
+
+def test_stream_preview_memory_sink(spark, scratch_dir):
+    import os
+
+    from adsieve.schemas import AD_SCHEMA
+    from adsieve.sources.csv_files import csv_sink
+    from adsieve.streaming.jobs import stream_preview
+    from adsieve.streaming.source import ad_file_stream
+
+    landing = os.path.join(scratch_dir, "landing")
+    csv_sink(ads(spark, [("Acme", "Hire", None, None)]).select(*AD_SCHEMA.fieldNames()), landing)
+    q = stream_preview(ad_file_stream(spark, landing), seconds=1, sink="memory", name="preview_case")
+    q.processAllAvailable()
+    q.stop()
+    assert spark.sql("SELECT company_profile FROM preview_case").first()[0] == "Acme"
