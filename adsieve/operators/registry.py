@@ -38,20 +38,29 @@ def registry_rows(registry: DataFrame) -> DataFrame:
     ).where(F.col("company_profile").isNotNull())
 
 
-def company_ad_counts(batch: DataFrame) -> DataFrame:
+def company_ad_counts(batch: DataFrame, with_file: bool = False) -> DataFrame:
     """Records per company in the batch (records without a company left out)."""
+    aggs = [F.count(F.lit(1)).alias("batch_ads")]
+    cols = [company(F.col("company_profile")).alias("company_profile")]
+    if with_file:
+        aggs.append(F.max("file_name").alias("file_name"))
+        cols.append(F.col("file_name"))
     return (
-        batch.select(company(F.col("company_profile")).alias("company_profile"))
+        batch.select(*cols)
         .where(F.col("company_profile").isNotNull())
         .groupBy("company_profile")
-        .agg(F.count(F.lit(1)).alias("batch_ads"))
+        .agg(*aggs)
     )
 
 
-def repeat_offenders(registry: DataFrame, batch: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """Batch companies the registry counts above ``threshold``: profile, fake_ads, batch_ads."""
+def repeat_offenders(registry: DataFrame, batch: DataFrame, threshold: int = THRESHOLD,
+                     with_file: bool = False) -> DataFrame:
+    """Batch companies the registry counts above ``threshold``: profile, fake_ads, batch_ads.
+
+    ``with_file`` adds ``file_name``, the last file of the batch holding the company's ads.
+    """
     above = registry_rows(registry).where(F.col("fake_ads") > threshold)
-    return above.join(company_ad_counts(batch), "company_profile", "inner")
+    return above.join(company_ad_counts(batch, with_file), "company_profile", "inner")
 
 
 def exclude_offenders(batch: DataFrame, offenders: DataFrame, small: bool | None = None) -> DataFrame:
@@ -106,24 +115,30 @@ def registry_step(registry: DataFrame, offenders: DataFrame, scored: DataFrame,
     the new registry and the change log together.  Map-side partial
     aggregation collapses a hot company's rows before the shuffle.
     """
+    def file_of(df):
+        return F.col("file_name") if "file_name" in df.columns else F.lit(None).cast("string")
+
+    none = F.lit(None).cast("bigint")
     current = registry_rows(registry).select(
-        "company_profile", F.col("fake_ads").alias("_before"), F.lit(0).cast("bigint").alias("_add")
+        "company_profile", F.col("fake_ads").alias("_before"), F.lit(0).cast("bigint").alias("_add"),
+        F.lit(None).cast("string").alias("_file"),
     )
-    bumps = offenders.select("company_profile", F.lit(None).cast("bigint").alias("_before"),
-                             F.lit(1).cast("bigint").alias("_add"))
+    bumps = offenders.select("company_profile", none.alias("_before"), F.lit(1).cast("bigint").alias("_add"),
+                             file_of(offenders).alias("_file"))
     flagged = (
         scored.where(F.col(flag) == 1)
-        .select(company(F.col("company_profile")).alias("company_profile"))
+        .select(company(F.col("company_profile")).alias("company_profile"), file_of(scored).alias("_file"))
         .where(F.col("company_profile").isNotNull())
-        .select("company_profile", F.lit(None).cast("bigint").alias("_before"), F.lit(1).cast("bigint").alias("_add"))
+        .select("company_profile", none.alias("_before"), F.lit(1).cast("bigint").alias("_add"), "_file")
     )
     step = current.unionByName(bumps).unionByName(flagged).groupBy("company_profile").agg(
-        F.max("_before").alias("fake_ads_before"), F.sum("_add").alias("_added")
+        F.max("_before").alias("fake_ads_before"), F.sum("_add").alias("_added"), F.max("_file").alias("file_name")
     )
     return step.select(
         "company_profile",
         "fake_ads_before",
         (F.coalesce(F.col("fake_ads_before"), F.lit(0)) + F.col("_added")).cast("bigint").alias("fake_ads_after"),
+        "file_name",
     )
 
 
@@ -140,6 +155,27 @@ def screen_batch(registry: DataFrame, batch: DataFrame, scorer, threshold: int =
     return step.select("company_profile", F.col("fake_ads_after").alias("fake_ads")), offenders, scored
 
 
+BATCH_LOG_SCHEMA = (
+    "kind string, company_profile string, fake_ads bigint, file_name string, record_no int, posting_id bigint, "
+    "registry_before bigint, batch_id bigint, fake_ads_before bigint, fake_ads_after bigint"
+)
+
+
+def batch_log(step: DataFrame, blocked: DataFrame, batch_id: int) -> DataFrame:
+    """The registry after a batch, its blocked records and its changes, as one table.
+
+    ``kind`` ('registry', 'blocked', 'changes') tells the parts apart, so one
+    write commits all three together.
+    """
+    registry = step.select(F.lit("registry").alias("kind"), "company_profile",
+                           F.col("fake_ads_after").alias("fake_ads"))
+    blocked = blocked.select(F.lit("blocked").alias("kind"), "file_name", "record_no", "posting_id",
+                             "company_profile", "registry_before")
+    changes = changed(step).select(F.lit("changes").alias("kind"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+                                   "file_name", "company_profile", "fake_ads_before", "fake_ads_after")
+    return registry.unionByName(blocked, allowMissingColumns=True).unionByName(changes, allowMissingColumns=True)
+
+
 def screen_step(registry: DataFrame, batch: DataFrame, scorer, threshold: int = THRESHOLD,
                 offenders: DataFrame | None = None, small: bool | None = None):
     """Like ``screen_batch`` but returns the before/after table of ``registry_step``."""
