@@ -56,5 +56,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def stable_dir(spark: SparkSession, name: str) -> str:
-    """A fixed folder path under the checkpoint root, shared by runs of a job."""
-    return f"{checkpoint_root(spark)}/adsieve/{name}"
+    """A fixed folder path shared by runs of a job, across sessions.
+
+    Spark gives every application its own subfolder of the checkpoint
+    folder, so shared state (saved models) goes under the configured folder
+    itself when one is configured.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    base = configured.rstrip("/") if configured else checkpoint_root(spark)
+    return f"{base}/adsieve/{name}"
