@@ -1,0 +1,44 @@
+"""Connected components of a link table by alternating star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from adsieve.llm.batches import stored
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point every larger neighbour of a node at the node's smallest neighbour."""
+    both = links.union(links.select("b", "a"))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Point a node and its smaller neighbours at the smallest of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    moved = links.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select("a", F.col("m").alias("b")))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of the undirected links ``(a, b)``.
+
+    The root is the smallest node of the component and is listed itself.
+    Every step is a grouped minimum and a join; the links between rounds are
+    written tables, and the driver sees only their count and checksum.
+    Links of a node to itself say nothing and are ignored; no links give an
+    empty table.
+    """
+    mark = None
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stored(links.distinct(), "links")
+    while True:
+        total = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if total == mark or total[0] == 0:
+            break
+        mark = total
+        links = stored(_small_star(_large_star(links).distinct()).distinct(), "links")
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
