@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,8 +20,10 @@ from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from adsieve.llm.batches import extended, map_batches, utf8
 
-#: Pieces that a worker remembers, and the longest of them in characters.
-REMEMBERED, SHORT = 1_000_000, 48
+#: Pieces that a worker remembers, the longest of them in characters, and how many are merged at a time.
+REMEMBERED, SHORT, AT_ONCE = 600_000, 48, 4_096
+#: Characters of text that are cut into pieces at a time, and marks that end a word and are merged apart from it.
+CHARACTERS, MARKS = 1 << 20, ".,;:!?*%#$&)"
 
 
 def byte_characters() -> list[str]:
@@ -79,26 +82,50 @@ class Codec:
         for token, number in vocabulary.items():
             self.tokens[number] = bytes(value[c] for c in token)
         self._lengths = np.array([len(t) for t in self.tokens], dtype=np.int64)
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str, bytes | None] = {}
+        self._model = self._tokenizer.model
+        self._names = dict(enumerate(byte_characters()))
 
     def _merge(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self._tokenizer.encode_batch(pieces, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text; strings of special tokens are ordinary text."""
+        slices = (pieces[k:k + AT_ONCE] for k in range(0, len(pieces), AT_ONCE))
+        return [np.array(e.ids, dtype="<u4").tobytes() for own in slices for e in self._tokenizer.encode_batch(own, add_special_tokens=False)]
+
+    def _letters(self, piece: str) -> bytes | None:
+        """The ids of a space, a Latin word and any marks behind it, which are two tokens' worth of text at most; None for other pieces."""
+        word = piece.rstrip(MARKS)
+        if not word.isalpha() or not (word.isascii() or max(word) < "\u0250"):
+            return None
+        shown = word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(self._names)
+        ids = [t.id for t in self._model.tokenize(self._names[32] + shown)]
+        if len(word) < len(piece):
+            ids += [t.id for t in self._model.tokenize(piece[len(word):])]
+        return array("I", ids).tobytes()
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         cut = [t.split(" ") if "  " not in t else re.split(r"(?<=\S) ", t) for t in texts]
         if len(self._known) > REMEMBERED:
             self._known = {}
-        new = list(set().union(*(c[1:] for c in cut)).difference(self._known))
-        made = dict(zip(new, self._merge([" " + p for p in new])))
-        self._known.update(made)
+        new = set().union(*(c[1:] for c in cut)).difference(self._known)
+        self._known.update((p, self._letters(p)) for p in new)
+        other = [p for p in new if self._known[p] is None]
+        self._known.update(zip(other, self._merge([" " + p for p in other])))
         firsts = self._merge([c[0] for c in cut])
         ids = [first + b"".join(map(self._known.__getitem__, c[1:])) for first, c in zip(firsts, cut)]
-        for piece in new:
+        for piece in other:
             if len(piece) > SHORT:
                 del self._known[piece]
         return ids
 
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; strings of special tokens are ordinary text."""
+        ids, start, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= CHARACTERS or end == len(texts):
+                ids += self._encode(texts[start:end])
+                start, size = end, 0
+        return ids
+
     def decode(self, ids: bytes) -> bytes:
         """The bytes behind the ids; they may end inside a character if the ids do."""
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
