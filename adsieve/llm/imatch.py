@@ -26,7 +26,7 @@ BUCKETS = 1 << 21
 SHARES, SUBSETS = (1 / 4, 1 / 16, 1 / 64, 1 / 256, 1 / 1024), 12
 #: Unequal hashes are taken to be at least so many, so that a single one proves little.
 FEW = 4
-_LIMITS = np.repeat([int(s * 2**64) for s in SHARES], SUBSETS).astype(np.uint64)
+_LIMITS = np.array([int(s * 2**64) for s in SHARES], dtype=np.uint64)
 
 
 def terms(text: bytes) -> np.ndarray:
@@ -54,11 +54,16 @@ def fingerprint(text: bytes, telling: np.ndarray) -> str:
     """Four hex digits for each thinned lexicon, zeros where no term is left, then sixteen for all distinct terms."""
     every = terms(text)
     kept = every[telling[every & np.uint64(BUCKETS - 1)]]
-    parts = np.zeros(len(_LIMITS), dtype=">u2")
-    if len(kept):
-        drawn = np.stack([mix(kept, k + 1) for k in range(len(_LIMITS))]) < _LIMITS[:, None]
-        for k in np.flatnonzero(drawn.any(axis=1)):
-            parts[k] = xxhash.xxh3_64_intdigest(kept[drawn[k]].tobytes()) % 65535 + 1
+    parts = np.zeros((len(SHARES), SUBSETS), dtype=">u2")
+    for subset in range(SUBSETS):
+        # The denser lexicons of a draw hold the thinner ones, so each is picked from the one before.
+        left, lot = kept, mix(kept, subset + 1)
+        for share, limit in enumerate(_LIMITS):
+            drawn = lot < limit
+            left, lot = left[drawn], lot[drawn]
+            if not len(left):
+                break
+            parts[share, subset] = xxhash.xxh3_64_intdigest(left.tobytes()) % 65535 + 1
     return parts.tobytes().hex() + xxhash.xxh3_64_hexdigest(every.tobytes())
 
 
@@ -70,7 +75,7 @@ def likeness(a: list[str], b: list[str]) -> np.ndarray:
     """
     if not a:
         return np.empty(0)
-    digits = 4 * len(_LIMITS)
+    digits = 4 * len(SHARES) * SUBSETS
     one, two = (np.frombuffer(bytes.fromhex("".join(x[:digits] for x in side)), dtype=">u2").reshape(len(side), len(SHARES), SUBSETS) for side in (a, b))
     held = ((one > 0) | (two > 0)).sum(axis=2)
     equal = ((one == two) & (one > 0)).sum(axis=2)

@@ -13,6 +13,7 @@ in the same order, so counts grow with the corpus but no task holds them all.
 from __future__ import annotations
 
 import math
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -36,25 +37,23 @@ def _blocks(batches):
 
     def close(role: int) -> pa.RecordBatch:
         nonlocal made
-        ids, sizes, words = open_blocks.pop(role)
-        distinct = dict.fromkeys(words)
-        for k, word in enumerate(distinct):
-            distinct[word] = k
+        ids, sizes, distinct, tokens = open_blocks.pop(role)
         hashes = [END if w is None else max(3, xxhash.xxh3_64_intdigest(w)) for w in distinct]
         made += 1
         return pa.RecordBatch.from_pydict({
             "block": pa.array([task << 32 | made]), "role": pa.array([role], pa.int32()), "ids": pa.array([ids], pa.list_(pa.int64())), "sizes": pa.array([np.array(sizes, dtype=np.int32).tobytes()]),
-            "words": pa.array([np.array(hashes, dtype=np.uint64).tobytes()]), "tokens": pa.array([np.fromiter(map(distinct.__getitem__, words), np.uint32, len(words)).tobytes()])})
+            "words": pa.array([np.array(hashes, dtype=np.uint64).tobytes()]), "tokens": pa.array([tokens.tobytes()])})
 
     for batch in batches:
         for doc_id, role, text in zip(*(c.to_pylist() for c in batch.columns)):
-            ids, sizes, words = open_blocks.setdefault(role, ([], [], []))
-            own = text.lower().split()
+            ids, sizes, distinct, tokens = open_blocks.setdefault(role, ([], [], {}, array("I")))
+            own = [*text.lower().split(), None]
             ids.append(doc_id)
-            sizes.append(len(own) + 1)
-            words += own
-            words.append(None)
-            if len(words) >= BLOCK:
+            sizes.append(len(own))
+            for word in set(own).difference(distinct):
+                distinct[word] = len(distinct)
+            tokens.extend(map(distinct.__getitem__, own))
+            if len(tokens) >= BLOCK:
                 yield close(role)
     for role in list(open_blocks):
         yield close(role)
