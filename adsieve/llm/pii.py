@@ -129,7 +129,7 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_docs: i
         return {"row": pa.array([bytes(r) for r in rows], pa.binary())}
 
     rows = map_batches(sample.select("_text"), run, "row binary").orderBy(F.xxhash64("row")).limit(max_candidates).collect()
-    table = np.array([list(r["row"]) for r in rows], dtype=np.int64).reshape(len(rows), -1)
+    table = np.array([list(r["row"]) for r in rows], dtype=np.int64)
     if len(rows) < 20 or len(set(table[:, 0])) < 2:
         return Judge(Trees(), 2.0)
     out = np.random.default_rng(0).random(len(table)) < 0.2
