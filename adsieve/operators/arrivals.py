@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adsieve.operators.joins import join_checked
 from adsieve.schemas import RAW_COLUMNS
 
 ORDER = ("file_time", "file_name", "record_no")
@@ -71,7 +70,7 @@ def redelivered_files(arrivals: DataFrame) -> DataFrame:
     orig = arrivals.select(
         F.col("file_name").alias("original"), "record_no", *(F.col(c).alias(f"o_{c}") for c in content)
     )
-    cand = join_checked(copy, pairs, "file_name", "inner")
+    cand = copy.join(pairs, "file_name", "inner")
     matched = cand.join(orig, ["original", "record_no"], "inner").where(
         F.expr(" AND ".join(f"({c} <=> o_{c})" for c in content))
     )

@@ -10,10 +10,6 @@ from adsieve.operators.cleaning import dedupe_postings
 from adsieve.schemas import FEATURE_COLUMNS, HAND_FEATURES
 
 
-def with_model_text(df: DataFrame) -> DataFrame:
-    return df.withColumn("full_description", tx.joined_text())
-
-
 def with_features(df: DataFrame) -> DataFrame:
     """Adds the hand features to rows holding the raw ad columns.
 
@@ -51,6 +47,14 @@ def feature_table(postings: DataFrame) -> DataFrame:
     return feature_rows(dedupe_postings(postings))
 
 
+def hand_features(postings: DataFrame) -> DataFrame:
+    """The feature table without the text, one row per posting_id.
+
+    Copies of an ad are equal, so features come first and only narrow rows are shuffled.
+    """
+    return feature_rows(postings).drop("full_description").dropDuplicates(["posting_id"])
+
+
 def word_count_flags(postings: DataFrame) -> DataFrame:
     words = tx.word_count(tx.joined_text())
     return postings.select(

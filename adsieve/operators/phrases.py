@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adsieve.functions import phrases as ph
-from adsieve.operators.joins import join_checked
 
 # Largest dictionary turned into an in-row map.
 DICTIONARY_LIMIT = 200_000
@@ -103,16 +102,16 @@ def annotate_by_joins(ads: DataFrame, lemma_forms: DataFrame, pos_lexicon: DataF
     with_tokens = ads.withColumn("tokens", ph.tokens(F.col(text)))
     rows = with_tokens.select("posting_id", F.posexplode_outer("tokens").alias("pos", "token"))
     forms = lemma_forms.select(F.col("form").alias("token"), F.col("lemma").alias("_lemma"))
-    rows = join_checked(rows, forms, "token", "left").withColumn("lemma", F.coalesce("_lemma", "token"))
+    rows = rows.join(forms, "token", "left").withColumn("lemma", F.coalesce("_lemma", "token"))
     words = pos_lexicon.select(F.col("word").alias("lemma"), F.col("tag").alias("_word_tag"))
-    rows = join_checked(rows, words, "lemma", "left")
+    rows = rows.join(words, "lemma", "left")
     max_suffix = longest_suffix(pos_suffixes)
     for k in range(max_suffix, 0, -1):
         sfx = pos_suffixes.where(F.length("suffix") == k).select(
             F.col("suffix").alias(f"_s{k}"), F.col("tag").alias(f"_t{k}")
         )
         cond = F.when(F.length("lemma") >= k, F.substring("lemma", -k, k))
-        rows = join_checked(rows.withColumn(f"_k{k}", cond), sfx, F.col(f"_k{k}") == F.col(f"_s{k}"), "left")
+        rows = rows.withColumn(f"_k{k}", cond).join(sfx, F.col(f"_k{k}") == F.col(f"_s{k}"), "left")
     tag = F.coalesce(F.col("_word_tag"), *(F.col(f"_t{k}") for k in range(max_suffix, 0, -1)), F.lit(ph.DEFAULT_TAG))
     entries = F.when(F.col("token").isNotNull(), F.struct("pos", "token", "lemma", tag.alias("tag")))
     gathered = rows.groupBy("posting_id").agg(F.array_sort(F.collect_list(entries)).alias("_t"))
@@ -151,7 +150,7 @@ def token_rows(annotated: DataFrame, *arrays: str) -> DataFrame:
 def remove_stopwords(lemma_rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Lemma rows whose lemma is not a stop word (positions keep their gaps)."""
     stops = stop_words.select(F.col("word").alias("lemma"))
-    kept = join_checked(lemma_rows, stops, "lemma", "left_anti")
+    kept = lemma_rows.join(stops, "lemma", "left_anti")
     return kept.select("posting_id", "pos", "lemma")
 
 
@@ -195,7 +194,7 @@ def inverse_document_frequency(vocab: DataFrame, documents: int, min_doc_freq: i
 def tf_idf(tf: DataFrame, idf: DataFrame) -> DataFrame:
     """posting_id, phrase, tf, tfidf for phrases of the vocabulary."""
     weights = idf.select("phrase", "idf")
-    return join_checked(tf, weights, "phrase", "inner").select(
+    return tf.join(weights, "phrase", "inner").select(
         "posting_id", "phrase", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")
     )
 

@@ -7,9 +7,7 @@ unpivot feeding one aggregation), never one job per column.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,10 +55,12 @@ def distinct_profile(df: DataFrame, cols=None) -> DataFrame:
     """Exact distinct values per column; null counts as one value when present.
 
     One unpivot, one distinct, one count: map-side partial aggregation drops
-    repeated values (flags, hot companies) before the shuffle.
+    repeated values (flags, hot companies) before the shuffle, and long texts
+    are shuffled as their digests.
     """
     cols = list(cols or df.columns)
-    pairs = _as_long(df, cols).distinct()
+    digest = F.when(F.length("value") > 64, F.sha2("value", 256)).otherwise(F.col("value"))
+    pairs = _as_long(df, cols).select("column_name", digest.alias("value")).distinct()
     return pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
 
 
@@ -116,31 +116,41 @@ LENGTH_VARIABLES = (
 )
 
 
+def mean_ranks(df: DataFrame, cols) -> DataFrame:
+    """``df`` with each column replaced by its rank, ties sharing their mean rank.
+
+    Rows are counted per value first, so what is ordered and joined back is
+    one row per distinct value, however many rows share it.
+    """
+    for c in cols:
+        counts = df.groupBy(F.col(c).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+        below = F.coalesce(F.sum("_n").over(Window.orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        ranks = counts.select("_value", (below + (F.col("_n") + 1) / 2).alias("_rank"))
+        df = df.join(ranks, df[c] == ranks["_value"]).withColumn(c, F.col("_rank")).drop("_value", "_rank")
+    return df
+
+
 def spearman_matrix(df: DataFrame, cols) -> DataFrame:
     """Spearman rank correlation of ``cols`` as (col_a, col_b, rho) rows.
 
-    Ranking is MLlib's distributed sort; ties share their mean rank.  Only
-    the k x k matrix reaches the driver.  A constant variable gives null.
+    For variables with few distinct values, such as lengths and flags.  A
+    pair with a constant variable, the variable itself included, gives null.
     """
     cols = list(cols)
-    vectors = VectorAssembler(inputCols=cols, outputCol="_v").transform(
-        df.select(*(F.col(c).cast("double").alias(c) for c in cols))
-    )
-    matrix = Correlation.corr(vectors, "_v", "spearman").head()[0].toArray()
-    spark = df.sparkSession
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            v = float(matrix[i][j])
-            rows.append((a, b, None if v != v else v))
-    schema = T.StructType(
-        [
-            T.StructField("col_a", T.StringType()),
-            T.StructField("col_b", T.StringType()),
-            T.StructField("rho", T.DoubleType()),
-        ]
-    )
-    return spark.createDataFrame(rows, schema)
+    ranks = mean_ranks(df.select(*cols), cols)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+
+    def correlation(a: str, b: str):
+        return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+
+    row = ranks.agg(*(correlation(a, b).alias(f"{a}|{b}") for a, b in pairs), *(F.count_distinct(c).alias(c) for c in cols))
+
+    def rho(a: str, b: str):
+        known = F.lit(1.0) if a == b else F.col(f"{a}|{b}" if (a, b) in pairs else f"{b}|{a}")
+        return F.when((F.col(a) > 1) & (F.col(b) > 1), known)
+
+    return row.select(F.inline(F.array(*(
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), rho(a, b).alias("rho")) for a in cols for b in cols))))
 
 
 def length_spearman(lengths: DataFrame) -> DataFrame:

@@ -18,11 +18,10 @@ is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adsieve.functions.text import company
-from adsieve.operators.joins import join_checked
 
 THRESHOLD = 1
 
@@ -63,19 +62,19 @@ def repeat_offenders(registry: DataFrame, batch: DataFrame, threshold: int = THR
     return above.join(company_ad_counts(batch, with_file), "company_profile", "inner")
 
 
-def exclude_offenders(batch: DataFrame, offenders: DataFrame, small: bool | None = None) -> DataFrame:
+def exclude_offenders(batch: DataFrame, offenders: DataFrame) -> DataFrame:
     """Batch records whose company is not an offender (no-company records kept)."""
     keys = offenders.select(F.col("company_profile").alias("_company"))
     tagged = batch.withColumn("_company", company(F.col("company_profile")))
-    kept = join_checked(tagged, keys, "_company", "left_anti", small=small)
+    kept = tagged.join(keys, "_company", "left_anti")
     return kept.drop("_company")
 
 
-def blocked_records(batch: DataFrame, offenders: DataFrame, small: bool | None = None) -> DataFrame:
+def blocked_records(batch: DataFrame, offenders: DataFrame) -> DataFrame:
     """Batch records of offender companies, with the offender's registry value."""
     keys = offenders.select(F.col("company_profile").alias("_company"), F.col("fake_ads").alias("registry_before"))
     tagged = batch.withColumn("_company", company(F.col("company_profile")))
-    hit = join_checked(tagged, keys, "_company", "inner", small=small)
+    hit = tagged.join(keys, "_company", "inner")
     return hit.drop("_company")
 
 
@@ -143,45 +142,50 @@ def registry_step(registry: DataFrame, offenders: DataFrame, scored: DataFrame,
 
 
 def screen_batch(registry: DataFrame, batch: DataFrame, scorer, threshold: int = THRESHOLD,
-                 offenders: DataFrame | None = None, small: bool | None = None):
+                 offenders: DataFrame | None = None):
     """Apply the registry rule to one batch.
 
     ``scorer`` maps the unblocked records to the same rows plus a numeric
-    ``prediction`` (1 = flagged).  ``offenders`` (and its size check
-    ``small``) may be passed in when the caller has already computed them.
+    ``prediction`` (1 = flagged).  ``offenders`` may be passed in when the
+    caller has already computed them.
     Returns ``(new_registry, offenders, scored)``.
     """
-    step, offenders, scored = screen_step(registry, batch, scorer, threshold, offenders, small)
+    step, offenders, scored = screen_step(registry, batch, scorer, threshold, offenders)
     return step.select("company_profile", F.col("fake_ads_after").alias("fake_ads")), offenders, scored
 
 
 BATCH_LOG_SCHEMA = (
     "kind string, company_profile string, fake_ads bigint, file_name string, record_no int, posting_id bigint, "
-    "registry_before bigint, batch_id bigint, fake_ads_before bigint, fake_ads_after bigint"
+    "registry_before bigint, batch_id bigint, fake_ads_before bigint, fake_ads_after bigint, raw_record string"
 )
 
 
-def batch_log(step: DataFrame, blocked: DataFrame, batch_id: int) -> DataFrame:
-    """The registry after a batch, its blocked records and its changes, as one table.
+def batch_log(step: DataFrame, blocked: DataFrame, malformed: DataFrame, files: list[str], batch_id: int) -> DataFrame:
+    """All that a batch leaves behind, as one table that one write commits.
 
-    ``kind`` ('registry', 'blocked', 'changes') tells the parts apart, so one
-    write commits all three together.
+    ``kind`` tells the parts apart: the new 'registry', 'blocked' records, 'changes'
+    of the registry, 'malformed' records with their raw text, and each 'file' of the batch.
     """
+    read = step.sparkSession.createDataFrame([("file", f) for f in files], "kind string, file_name string")
+    malformed = malformed.select(F.lit("malformed").alias("kind"), "file_name", "record_no", "raw_record")
     registry = step.select(F.lit("registry").alias("kind"), "company_profile",
                            F.col("fake_ads_after").alias("fake_ads"))
     blocked = blocked.select(F.lit("blocked").alias("kind"), "file_name", "record_no", "posting_id",
                              "company_profile", "registry_before")
     changes = changed(step).select(F.lit("changes").alias("kind"), F.lit(batch_id).cast("bigint").alias("batch_id"),
                                    "file_name", "company_profile", "fake_ads_before", "fake_ads_after")
-    return registry.unionByName(blocked, allowMissingColumns=True).unionByName(changes, allowMissingColumns=True)
+    log = registry
+    for part in (blocked, changes, malformed, read):
+        log = log.unionByName(part, allowMissingColumns=True)
+    return log
 
 
 def screen_step(registry: DataFrame, batch: DataFrame, scorer, threshold: int = THRESHOLD,
-                offenders: DataFrame | None = None, small: bool | None = None):
+                offenders: DataFrame | None = None):
     """Like ``screen_batch`` but returns the before/after table of ``registry_step``."""
     if offenders is None:
         offenders = repeat_offenders(registry, batch, threshold)
-    scored = scorer(exclude_offenders(batch, offenders, small))
+    scored = scorer(exclude_offenders(batch, offenders))
     return registry_step(registry, offenders, scored), offenders, scored
 
 
@@ -192,14 +196,19 @@ def changed(step: DataFrame) -> DataFrame:
     )
 
 
-def registry_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Companies whose value changed or appeared: profile, fake_ads_before, fake_ads_after."""
-    b = registry_rows(before).select("company_profile", F.col("fake_ads").alias("fake_ads_before"))
-    a = after.select("company_profile", F.col("fake_ads").alias("fake_ads_after"))
-    joined = a.join(b, "company_profile", "left")
-    return joined.where(
-        F.col("fake_ads_before").isNull() | (F.col("fake_ads_after") != F.col("fake_ads_before"))
-    ).select("company_profile", "fake_ads_before", "fake_ads_after")
+def blocked_share(records: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Share of each file's records that were blocked, files numbered in the order they were screened.
+
+    ``records`` holds file_name and file_time of every record, ``blocked`` the blocked ones.
+    Only one row per file is put in order.
+    """
+    files = records.groupBy("file_name").agg(F.min("file_time").alias("file_time"), F.count(F.lit(1)).alias("records"))
+    hits = blocked.groupBy("file_name").agg(F.count(F.lit(1)).alias("blocked"))
+    number = F.row_number().over(Window.orderBy("file_time", "file_name")) - 1
+    return files.join(hits, "file_name", "left").select(
+        number.cast("bigint").alias("batch_id"), "file_name", "file_time", "records",
+        F.coalesce("blocked", F.lit(0)).cast("bigint").alias("blocked"),
+    ).withColumn("blocked_share", F.col("blocked") / F.col("records"))
 
 
 def seed_from_history(postings: DataFrame) -> DataFrame:

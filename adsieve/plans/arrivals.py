@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adsieve.operators import arrivals as ar
 from adsieve.operators.cleaning import dedupe_postings, raw_columns
 from adsieve.session import work_dir
+from adsieve.sources import snapshots
 from adsieve.sources.tables import read_table
 
 
@@ -23,9 +24,13 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_ad_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the history with the latest arrivals upserted and return it."""
+    """Write the history with the latest arrivals upserted and return it.
+
+    Each run commits a new snapshot under ``out_dir``; running again with the
+    same files gives the same table.
+    """
     out = out_dir or work_dir(spark, "merged_ads")
     history = raw_columns(dedupe_postings(read_table(spark, data_dir, "postings")))
     merged = ar.merge_updates(history, read_table(spark, data_dir, "arrivals"))
-    merged.write.parquet(out)
-    return spark.read.parquet(out)
+    last = snapshots.latest(spark, out)
+    return spark.read.parquet(snapshots.write(merged, out, last[0] + 1 if last else 0))

@@ -53,11 +53,13 @@ def spam_pattern_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     All twenty patterns are counted in a single aggregation whose one row is
     then unpivoted, so the cost does not grow with the lexicon's jobs.
     """
-    ads = ft.labelled(cl.dedupe_postings(_postings(spark, data_dir)))
-    ads = ads.select("fraudulent", tx.joined_text().alias("_text")).withColumn("_lower", F.lower("_text"))
+    ads = ft.labelled(_postings(spark, data_dir)).withColumn("_text", tx.joined_text()).withColumn("_lower", F.lower("_text"))
+    hits = [F.col("_text" if case_sensitive else "_lower").rlike(pattern).alias(f"h{i}")
+            for i, (pattern, case_sensitive) in enumerate(SPAM_PATTERNS)]
+    ads = ads.select("posting_id", "fraudulent", *hits).dropDuplicates(["posting_id"])
     aggs = []
-    for i, (pattern, case_sensitive) in enumerate(SPAM_PATTERNS):
-        hit = (F.col("_text") if case_sensitive else F.col("_lower")).rlike(pattern)
+    for i in range(len(SPAM_PATTERNS)):
+        hit = F.col(f"h{i}")
         aggs.append(F.count_if(hit & (F.col("fraudulent") == "f")).alias(f"r{i}"))
         aggs.append(F.count_if(hit & (F.col("fraudulent") == "t")).alias(f"k{i}"))
     row = ads.agg(*aggs)
@@ -94,7 +96,7 @@ def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def feature_class_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each hand feature for real and fake ads."""
-    return ft.feature_class_means(ft.feature_table(_postings(spark, data_dir)))
+    return ft.feature_class_means(ft.hand_features(_postings(spark, data_dir)))
 
 
 def dedupe_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,8 +119,3 @@ def validate_postings(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     written = spark.read.parquet(f"{out}/checked")
     return written.where(~F.col("_valid")).select("posting_id", "reasons")
-
-
-def valid_postings_path(out_dir: str) -> str:
-    """Where ``validate_postings`` leaves valid rows (partition ``_valid=true``)."""
-    return f"{out_dir}/checked/_valid=true"

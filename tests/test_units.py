@@ -259,3 +259,29 @@ def test_stream_preview_memory_sink(spark, scratch_dir):
     q.processAllAvailable()
     q.stop()
     assert spark.sql("SELECT company_profile FROM preview_case").first()[0] == "Acme"
+
+
+def test_spearman_shares_ranks_of_ties_and_gives_null_for_constants(spark):
+    from adsieve.operators.profile import spearman_matrix
+
+    rows = spark.createDataFrame([(1, 4, 7), (2, 4, 7), (2, 3, 7), (5, 1, 7)], "a int, b int, c int")
+    got = {(r.col_a, r.col_b): r.rho for r in spearman_matrix(rows, ["a", "b", "c"]).collect()}
+    # Ranks of a: 1, 2.5, 2.5, 4; of b: 3.5, 3.5, 2, 1.
+    assert got["a", "a"] == got["b", "b"] == 1.0 and got["c", "c"] is None and got["a", "c"] is None
+    assert abs(got["a", "b"] + 3.75 / 4.5) < 1e-12 and got["a", "b"] == got["b", "a"]
+
+
+def test_merging_twice_gives_the_same_table(spark, sf0001, scratch_dir):
+    from adsieve.plans.arrivals import merge_ad_updates
+
+    once, again = (sorted(merge_ad_updates(spark, sf0001, f"{scratch_dir}/merged").collect(), key=str) for _ in range(2))
+    assert once == again
+
+
+def test_blocked_share_numbers_files_by_time_then_name(spark):
+    from adsieve.operators.registry import blocked_share
+
+    records = spark.createDataFrame([("b", 1), ("a", 1), ("a", 1), ("c", 0)], "file_name string, file_time int")
+    blocked = spark.createDataFrame([("a",)], "file_name string")
+    got = sorted(tuple(r) for r in blocked_share(records, blocked).collect())
+    assert got == [(0, "c", 0, 1, 0, 0.0), (1, "a", 1, 2, 1, 0.5), (2, "b", 1, 1, 0, 0.0)]
