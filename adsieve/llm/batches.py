@@ -12,17 +12,28 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from adsieve.session import work_dir
 
+#: Bytes of a batch that are worked on at a time.
+SLICE = 4 << 20
+
 
 def utf8(df: DataFrame, text: str) -> F.Column:
     """The text column as UTF-8 bytes, null as empty."""
     return F.coalesce(df[text].cast("binary"), F.lit(b""))
 
 
-def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict | pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``fn`` to every Arrow batch; it returns a batch or a dict of columns in schema order."""
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE`` bytes, so that Python copies of texts stay small."""
+    for batch in batches:
+        step = max(1, batch.num_rows * SLICE // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+
+
+def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict | pa.RecordBatch], schema: str | StructType) -> DataFrame:
+    """Apply ``fn`` to Arrow batches of bounded size; it returns a batch or a dict of columns in schema order."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             out = fn(batch)
             yield pa.RecordBatch.from_pydict(out) if isinstance(out, dict) else out
 

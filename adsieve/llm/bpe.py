@@ -21,7 +21,7 @@ from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 from adsieve.llm.batches import extended, map_batches, utf8
 
 #: Pieces that a worker remembers, the longest of them in characters, and how many are merged at a time.
-REMEMBERED, SHORT, AT_ONCE = 600_000, 48, 4_096
+REMEMBERED, SHORT, AT_ONCE = 200_000, 48, 4_096
 #: Characters of text that are cut into pieces at a time, and marks that end a word and are merged apart from it.
 CHARACTERS, MARKS = 1 << 20, ".,;:!?*%#$&)"
 
@@ -172,4 +172,4 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
         return batch.append_column("decoded", pa.array(raw, pa.binary()))
 
     kept = encoded.drop("decoded")
-    return kept.mapInArrow(lambda batches: map(run, batches), extended(kept, decoded="binary"))
+    return map_batches(kept, run, extended(kept, decoded="binary"))

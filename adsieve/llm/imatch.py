@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adsieve.llm.batches import extended, mix, stored, utf8
+from adsieve.llm.batches import extended, mix, slices, stored, utf8
 from adsieve.llm.tally import tally
 
 #: Entries of the lexicon, which terms are hashed to.
@@ -89,7 +89,7 @@ def add_fingerprints(df: DataFrame, telling: np.ndarray, columns: dict[str, str]
     source = df.select(*(df[c] for c in kept), *(utf8(df, c).alias(c) for c in columns))
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             prints = [pa.array([fingerprint(t, telling) for t in batch.column(len(kept) + k).to_pylist()], pa.string()) for k in range(len(columns))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *prints], names=[*kept, *columns.values()])
 

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adsieve.llm.batches import mix, stored, utf8
+from adsieve.llm.batches import mix, slices, stored, utf8
 
 BLOCK, PART = 1_000_000, 500_000
 #: Roles of a block: only scored, counted and used for the weights, only counted.
@@ -44,7 +44,7 @@ def _blocks(batches):
             "block": pa.array([task << 32 | made]), "role": pa.array([role], pa.int32()), "ids": pa.array([ids], pa.list_(pa.int64())), "sizes": pa.array([np.array(sizes, dtype=np.int32).tobytes()]),
             "words": pa.array([np.array(hashes, dtype=np.uint64).tobytes()]), "tokens": pa.array([tokens.tobytes()])})
 
-    for batch in batches:
+    for batch in slices(batches):
         for doc_id, role, text in zip(*(c.to_pylist() for c in batch.columns)):
             ids, sizes, distinct, tokens = open_blocks.setdefault(role, ([], [], {}, array("I")))
             own = [*text.lower().split(), None]

@@ -181,4 +181,4 @@ def redact(docs: DataFrame, judge: Judge, text: str = "text") -> DataFrame:
         new = [t and redacted(t, judge.spans(t)[1]) for t in batch.column(at).to_pylist()]
         return batch.set_column(at, batch.schema.field(at), pa.array(new, batch.schema.field(at).type))
 
-    return docs.mapInArrow(lambda batches: map(run, batches), extended(docs))
+    return map_batches(docs, run, extended(docs))

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from adsieve.llm.batches import slices
+
 SLICES = 64
 
 
@@ -23,7 +25,7 @@ def tally(df: DataFrame, size: int, count: Callable[[pa.RecordBatch, np.ndarray]
 
     def partial(batches):
         own = np.zeros(size, dtype=np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             count(batch, own)
         for k, part in enumerate(own.reshape(SLICES, width)):
             if part.any():

@@ -20,7 +20,7 @@ from adsieve.llm.tally import tally
 
 #: Lengths of the n-grams in bytes, and the size of the table they are hashed to.
 ORDERS, BUCKETS = (3, 4, 5), 1 << 20
-SEGMENT = 2 << 20
+SEGMENT = 1 << 19
 #: Log ratio below which an n-gram says too little of the label to be a feature.
 LEAST_RATIO = 1.0
 
@@ -111,7 +111,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     def count(batch: pa.RecordBatch, own: np.ndarray) -> None:
         marks = batch.column(0).to_numpy(zero_copy_only=False)
         for row, bucket in grams(batch.column(1).to_pylist()):
-            own += np.bincount(marks[row].astype(np.int64) * BUCKETS + bucket, minlength=len(own))
+            np.add.at(own, marks[row].astype(np.int64) * BUCKETS + bucket, 1)
 
     counts = tally(sample, 2 * BUCKETS, count).reshape(2, BUCKETS)
     sizes = {r["_label"]: r["count"] for r in sample.groupBy("_label").count().collect()}
@@ -159,4 +159,4 @@ def drop_toxic(docs: DataFrame, model: Model, text: str = "text", threshold: flo
         texts = [(t or "").encode("utf-8") for t in batch.column(batch.schema.get_field_index(text)).to_pylist()]
         return batch.filter(pa.array(model.scores(texts) < threshold))
 
-    return docs.mapInArrow(lambda batches: map(run, batches), docs.schema)
+    return map_batches(docs, run, docs.schema)
