@@ -7,10 +7,11 @@ map-side partial results instead of a sort of every record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adsieve.schemas import RAW_COLUMNS
+from adsieve.functions import text as tx
+from adsieve.schemas import LABEL, RAW_COLUMNS, UNUSED_EXPORT_FLAG
 
 ORDER = ("file_time", "file_name", "record_no")
 
@@ -78,6 +79,30 @@ def redelivered_files(arrivals: DataFrame) -> DataFrame:
     return verified.where(F.col("_same") == F.col("records")).select("file_name", "original", "records")
 
 
+def ad_edits(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """One row for each arriving version of an ad that differs from the version before it.
+
+    An ad's first version is its row in ``history``, if any; repeated rows there
+    count once.  Long texts are compared by digest and spam wording is looked for
+    before the versions meet, so no ad text is shuffled.  Columns: posting_id, file_name,
+    record_no, changed (names of the differing columns), spam_before, spam_after.
+    """
+    columns = sorted(set(RAW_COLUMNS) - {LABEL, UNUSED_EXPORT_FLAG})
+    content = [F.when(F.length(c) > 32, F.sha2(c, 256)).otherwise(F.col(c)).alias(c) for c in columns]
+    version = F.struct(*content, tx.spam_flag(tx.joined_text()).alias("spam"))
+    first = history.select("posting_id", version.alias("now")).dropDuplicates(["posting_id"])
+    versions = arrivals.select("posting_id", *ORDER, version.alias("now")).unionByName(first, allowMissingColumns=True)
+    # The history has no file time and sorts first.
+    in_order = Window.partitionBy("posting_id").orderBy(*ORDER)
+    pairs = versions.withColumn("before", F.lag("now").over(in_order)).where("before is not null")
+    differs = [F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in columns]
+    edits = pairs.withColumn("changed", F.array_compact(F.array(*differs))).where(F.size("changed") > 0)
+    return edits.select(
+        "posting_id", "file_name", "record_no", "changed",
+        F.col("before.spam").alias("spam_before"), F.col("now.spam").alias("spam_after"),
+    )
+
+
 def merge_updates(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """History with each posting_id's last arrival applied; unknown ads inserted.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adsieve.functions import phrases as ph
+from adsieve.sources.tables import stored
 
 # Largest dictionary turned into an in-row map.
 DICTIONARY_LIMIT = 200_000
@@ -212,6 +213,7 @@ def top_phrases_by_class(lists: DataFrame, labels: DataFrame, n: int = TOP_PHRAS
         .groupBy("fraudulent", "phrase")
         .agg(F.count(F.lit(1)).alias("ads"))
     )
+    counts = stored(counts, "phrases-by-label")
     tops = None
     for label in classes:
         top = counts.where(F.col("fraudulent") == label).orderBy(F.desc("ads"), "phrase").limit(n)
@@ -229,6 +231,31 @@ def top_phrases_by_class(lists: DataFrame, labels: DataFrame, n: int = TOP_PHRAS
     )
 
 
+def phrase_drift(lists: DataFrame) -> DataFrame:
+    """How the share of ads holding each phrase differs between arriving ads and the history.
+
+    ``lists`` has one row per ad: ``arriving``, ``fake`` (of the history) and
+    ``phrases``.  Every phrase of either set has a row; shares of an empty set are null.
+    """
+    arriving = F.col("arriving")
+    sizes = lists.agg(F.count_if(~arriving).alias("history"), F.count_if(arriving).alias("arriving")).first()
+    counts = (
+        explode_elements(lists, F.array_distinct("phrases"), keep=("arriving", "fake"), name="phrase")
+        .groupBy("phrase")
+        .agg(F.count_if(~arriving).alias("history_ads"), F.count_if(arriving).alias("arriving_ads"),
+             F.count_if(~arriving & F.col("fake")).alias("fake_ads"))
+    )
+    shares = counts.withColumns({
+        "history_share": F.try_divide(F.col("history_ads").cast("double"), F.lit(float(sizes["history"]))),
+        "arriving_share": F.try_divide(F.col("arriving_ads").cast("double"), F.lit(float(sizes["arriving"]))),
+    })
+    return shares.select(
+        "phrase", "history_ads", "arriving_ads", "history_share", "arriving_share",
+        (F.col("arriving_share") - F.col("history_share")).alias("drift"),
+        F.try_divide(F.col("fake_ads").cast("double"), F.col("history_ads").cast("double")).alias("fake_share"),
+    )
+
+
 def top_phrases_per_ad(tfidf: DataFrame, n: int = TOP_PER_AD) -> DataFrame:
     """Each ad's ``n`` phrases with the highest positive TF-IDF."""
     rank = F.row_number().over(Window.partitionBy("posting_id").orderBy(F.desc("tfidf"), "phrase"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adsieve.operators import arrivals as ar
+from adsieve.operators import contacts as rings
 from adsieve.operators.cleaning import dedupe_postings, raw_columns
 from adsieve.session import work_dir
 from adsieve.sources import snapshots
@@ -23,6 +24,16 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ar.redelivered_files(read_table(spark, data_dir, "arrivals"))
 
 
+def ad_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change made to an ad after it was first seen, and whether it brought in spam wording."""
+    return ar.ad_edits(read_table(spark, data_dir, "postings"), read_table(spark, data_dir, "arrivals"))
+
+
+def contact_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose ads share a phone number or e-mail address, directly or over other companies."""
+    return rings.contact_rings(read_table(spark, data_dir, "postings"), read_table(spark, data_dir, "arrivals"))
+
+
 def merge_ad_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the history with the latest arrivals upserted and return it.
 

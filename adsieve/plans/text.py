@@ -3,15 +3,16 @@ the phrase statistics the model's TF-IDF features are built from."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsieve.functions import text as tx
 from adsieve.operators import phrases as pp
+from adsieve.operators.arrivals import ORDER, latest_versions
 from adsieve.operators.cleaning import dedupe_postings
 from adsieve.operators.partitioning import spread
 from adsieve.session import work_dir
-from adsieve.sources.tables import read_table
+from adsieve.sources.tables import read_table, stored
 
 
 def ad_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def written_phrase_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tf(spark, data_dir):
     lists = written_phrase_lists(spark, data_dir)
-    return lists, pp.term_frequencies(lists)
+    return lists, stored(pp.term_frequencies(lists), "term-frequencies")
 
 
 def phrase_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +109,23 @@ def top_phrases_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return pp.top_phrases_by_class(lists, labels)
 
 
+def phrase_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of arriving ads and of the labelled history, with how much their shares differ."""
+    text = tx.joined_text().alias("full_description")
+    history = read_table(spark, data_dir, "postings").where(F.col("fraudulent").isin("t", "f"))
+    history = dedupe_postings(spread(history.select("posting_id", "fraudulent", text), "posting_id"))
+    arrivals = read_table(spark, data_dir, "arrivals").select("posting_id", *ORDER, text)
+    latest = latest_versions(arrivals, carry=("full_description",))
+    dictionaries = [read_table(spark, data_dir, name) for name in ("lemma_forms", "pos_lexicon", "pos_suffixes")]
+
+    def lists(ads: DataFrame, arriving: bool, fake: Column) -> DataFrame:
+        found = pp.annotate_with_tables(ads.select("posting_id", "full_description", fake.alias("fake")), *dictionaries)
+        return found.select(F.lit(arriving).alias("arriving"), "fake", pp.ph.phrase_list(F.col("matches")).alias("phrases"))
+
+    both = lists(history, False, F.col("fraudulent") == "t").unionByName(lists(latest, True, F.lit(False)))
+    return pp.phrase_drift(stored(both, "phrases-by-set"))
+
+
 def top_tfidf_phrases_per_ad(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most characteristic phrases of each ad."""
     return pp.top_phrases_per_ad(phrase_tfidf(spark, data_dir))

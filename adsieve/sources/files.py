@@ -61,11 +61,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(hpath).toUri().toString())
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (never a caller's path)."""
+def rename(spark: SparkSession, path: str, new: str) -> None:
+    """Give a file a name that is not taken yet."""
     fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    if not fs.rename(hpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new)):
+        raise OSError(f"cannot rename {path} to {new}")
 
 
 def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
