@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from adsieve.session import work_dir
+from adsieve.sources import tables
 
 #: Bytes of a batch that are worked on at a time.
 SLICE = 4 << 20
+#: Bytes of a batch that passes between Spark and Python.
+BATCH = 8 << 20
 
 
 def utf8(df: DataFrame, text: str) -> F.Column:
@@ -21,6 +23,14 @@ def utf8(df: DataFrame, text: str) -> F.Column:
     return F.coalesce(df[text].cast("binary"), F.lit(b""))
 
 
+def bound_batches(df: DataFrame) -> None:
+    """Let Spark send texts to Python in batches of about ``BATCH`` bytes.
+
+    By default a batch takes ten thousand rows or 64 MB, which every task holds twice, in the JVM and in Python.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH))
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``SLICE`` bytes, so that Python copies of texts stay small."""
     for batch in batches:
@@ -37,18 +47,14 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict | pa.RecordBa
             out = fn(batch)
             yield pa.RecordBatch.from_pydict(out) if isinstance(out, dict) else out
 
+    bound_batches(df)
     return df.mapInArrow(run, schema)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new shared folder and read it back.
-
-    The written table replaces the steps behind it, so a lost executor costs a
-    reread and nothing is computed twice.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to a new shared folder and read it back; its Arrow batches are of bounded size."""
+    bound_batches(df)
+    return tables.stored(df, name)
 
 
 def mix(values: np.ndarray, seed: int) -> np.ndarray:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from adsieve.llm.batches import slices
+from adsieve.llm.batches import bound_batches, slices
 
 SLICES = 64
 
@@ -21,6 +21,7 @@ def tally(df: DataFrame, size: int, count: Callable[[pa.RecordBatch, np.ndarray]
     driver gets one array of ``size``, whatever the number of rows.
     ``size`` is a multiple of the number of slices.
     """
+    bound_batches(df)
     width = size // SLICES
 
     def partial(batches):
