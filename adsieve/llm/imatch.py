@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsieve.llm.batches import extended, mix, slices, stored, utf8
-from adsieve.llm.tally import tally
+from adsieve.llm.tally import SLICES, tally
 
 #: Entries of the lexicon, which terms are hashed to.
 BUCKETS = 1 << 21
@@ -26,6 +26,14 @@ BUCKETS = 1 << 21
 SHARES, SUBSETS = (1 / 4, 1 / 16, 1 / 64, 1 / 256, 1 / 1024), 12
 #: Unequal hashes are taken to be at least so many, so that a single one proves little.
 FEW = 4
+#: Sketches of a text that tell near copies, and the terms that each stands for.
+SKETCHES, DRAWN = 8, 4
+#: A whole text, where copies count as parts of one.
+ONE = 1 << 32
+_EDGES = np.arange(SKETCHES * DRAWN, dtype=np.uint64) * np.uint64(2**64 // (SKETCHES * DRAWN))
+_FACTORS = mix(np.arange(DRAWN, dtype=np.uint64), 1) | np.uint64(1)
+_SHIFT = np.uint64(65 - (BUCKETS // SKETCHES).bit_length())
+_OFFSETS = np.arange(SKETCHES) * (BUCKETS // SKETCHES)
 _LIMITS = np.array([int(s * 2**64) for s in SHARES], dtype=np.uint64)
 
 
@@ -35,25 +43,54 @@ def terms(text: bytes) -> np.ndarray:
     return np.sort(np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words)))
 
 
+def sketches(every: np.ndarray) -> np.ndarray:
+    """Places in the table of sketches, one for each sketch of a text's sorted ``terms``.
+
+    A sketch stands for a few terms drawn by their hashes: texts that differ in few terms share most sketches, others hardly any.
+    """
+    drawn = every[np.searchsorted(every, _EDGES) % len(every)].reshape(SKETCHES, -1)
+    return ((drawn * _FACTORS).sum(axis=1) >> _SHIFT).astype(np.int64) + _OFFSETS
+
+
 def lexicon(docs: DataFrame, text: str = "text", most: float = 0.01) -> np.ndarray:
-    """Which entries hold telling terms: in at least one text and at most the share ``most`` of all texts.
+    """How common each entry's terms are: 0 if telling, 1 to 254 the larger their share of texts, 255 if in no text.
 
-    Document frequencies cover every row and are counted in a table of fixed
+    Telling terms are in at least one text and at most the share ``most`` of all
+    different texts.  A group of copies or near copies counts as about one text: every row adds one
+    part in as many as share its sketches.  Rows and terms are counted in tables of fixed
     size, so terms that share an entry are counted, kept or left out together.
     """
 
+    def group(batch: pa.RecordBatch, own: np.ndarray) -> None:
+        for t in batch.column(0).to_pylist():
+            if len(every := terms(t)):
+                own[sketches(every)] += 1
+
     def count(batch: pa.RecordBatch, own: np.ndarray) -> None:
         for t in batch.column(0).to_pylist():
-            own[np.unique(terms(t) & np.uint64(BUCKETS - 1))] += 1
+            if len(every := terms(t)):
+                part = max(1, int(ONE / np.median(alike[sketches(every)])))
+                own[np.unique(every & np.uint64(BUCKETS - 1))] += part
+                own[BUCKETS] += part
 
-    found = tally(docs.select(utf8(docs, text)), BUCKETS, count)
-    return (found > 0) & (found <= max(2, math.floor(most * docs.count())))
+    texts = docs.select(utf8(docs, text))
+    alike = tally(texts, BUCKETS, group).astype(np.float32)
+    found = tally(texts, BUCKETS + SLICES, count)
+    found, limit = found[:BUCKETS], max(2, math.floor(most * found[BUCKETS] / ONE)) + 0.5
+    above = np.log(np.maximum(found / ONE / limit, 1)) / max(1e-9, math.log(max(1, found.max() / ONE / limit)))
+    return np.where(found == 0, 255, np.ceil(254 * above)).astype(np.uint8)
 
 
-def fingerprint(text: bytes, telling: np.ndarray) -> str:
-    """Four hex digits for each thinned lexicon, zeros where no term is left, then sixteen for all distinct terms."""
+def fingerprint(text: bytes, common: np.ndarray) -> str:
+    """Four hex digits for each thinned lexicon, zeros where no term is left, then sixteen for all distinct terms.
+
+    A text without telling terms is known by the rarer half of its terms.
+    """
     every = terms(text)
-    kept = every[telling[every & np.uint64(BUCKETS - 1)]]
+    rank = common[every & np.uint64(BUCKETS - 1)]
+    kept = every[rank == 0]
+    if len(every) and not len(kept):
+        kept = every[rank <= np.sort(rank)[(len(rank) - 1) // 2]]
     parts = np.zeros((len(SHARES), SUBSETS), dtype=">u2")
     for subset in range(SUBSETS):
         # The denser lexicons of a draw hold the thinner ones, so each is picked from the one before.
@@ -83,14 +120,14 @@ def likeness(a: list[str], b: list[str]) -> np.ndarray:
     return np.where(same, 1.0, (equal / np.maximum(held, FEW)).max(axis=1))
 
 
-def add_fingerprints(df: DataFrame, telling: np.ndarray, columns: dict[str, str]) -> DataFrame:
+def add_fingerprints(df: DataFrame, common: np.ndarray, columns: dict[str, str]) -> DataFrame:
     """Replace each text column named in ``columns`` by its fingerprint under the given name; null texts count as empty."""
     kept = [c for c in df.columns if c not in columns and c not in columns.values()]
     source = df.select(*(df[c] for c in kept), *(utf8(df, c).alias(c) for c in columns))
 
     def run(batches):
         for batch in slices(batches):
-            prints = [pa.array([fingerprint(t, telling) for t in batch.column(len(kept) + k).to_pylist()], pa.string()) for k in range(len(columns))]
+            prints = [pa.array([fingerprint(t, common) for t in batch.column(len(kept) + k).to_pylist()], pa.string()) for k in range(len(columns))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *prints], names=[*kept, *columns.values()])
 
     return source.mapInArrow(run, extended(source.select(*kept), **dict.fromkeys(columns.values(), "string")))

@@ -127,6 +127,25 @@ def test_fingerprints_survive_an_edit(spark):
     assert got[40].fingerprint == got[40].edited_fingerprint and got[40].near_edited == 1 and got[40].near_next is None
 
 
+def test_a_large_group_of_copies_keeps_its_telling_terms(spark):
+    draw = random.Random(9)
+    text = lambda n: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+    copied, near = text(200), text(200)
+    others = [text(200) for _ in range(400)]
+    texts = [*others, *[copied] * 150, *(f"{near} {text(4)}" for _ in range(150))]
+    versions = spark.createDataFrame([(k, t, t[:800] + others[k % 400][:400], (k + 1) % 400) for k, t in enumerate(texts)], "doc_id long, text string, edited string, next_id long")
+    got = {r.doc_id: r for r in imatch.compare_versions(versions.select("text"), versions).collect()}
+    for group in (range(400, 550), range(550, 700)):
+        assert np.mean([got[k].near_edited > got[k].near_next for k in group]) > 0.9
+
+
+def test_texts_of_common_terms_have_fingerprints(spark):
+    table = spark.createDataFrame([(" ".join(random.Random(k).sample(WORDS, 12)) + f" own{k} " + " ".join(f"w{k}x{j}" for j in range(60)),) for k in range(300)], "text string")
+    common = imatch.lexicon(table)
+    one, two = (imatch.fingerprint(t.encode(), common) for t in (" ".join(WORDS), " ".join(WORDS[:2])))
+    assert one[:-16].strip("0") and two[:-16].strip("0")
+
+
 def test_tokens_decode_to_the_text_and_match_the_library(docs, definition):
     from tokenizers import Tokenizer
 
