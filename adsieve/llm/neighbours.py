@@ -12,6 +12,7 @@ their neighbours spread widely: work grows with queries times vectors, in blocks
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,18 @@ class Curves:
         return np.stack([np.searchsorted(c, p) for c, p in zip(self.cuts, self._places(vectors, query))], axis=1)
 
 
+def _window(rows: dict[int, int], at: int, reach: int, least: int) -> list[int]:
+    """The ranges that a query in range ``at`` meets: its own and ``reach`` on either side, more until they hold ``least`` rows.
+
+    Only ranges with ``rows`` count: many copies of a vector leave the ranges behind theirs empty.
+    """
+    filled = sorted(rows)
+    low, high = max(0, bisect_left(filled, at) - reach), min(len(filled), bisect_right(filled, at) + reach)
+    while high - low < len(filled) and sum(rows[r] for r in filled[low:high]) < least:
+        low, high = max(0, low - 1), min(len(filled), high + 1)
+    return filled[low:high]
+
+
 def _top(count: int):
     def run(table: pa.Table) -> pa.Table:
         ids, query = table["vec_id"].to_numpy(), table["query"].to_numpy()
@@ -106,7 +119,7 @@ def nearest(vectors: DataFrame, query: Column, count: int = 20, vec_id: str = "v
     Queries are the rows where ``query`` is true; every row but the query's own id is a
     candidate.  Ties go to the smaller id.  Curves are fitted to at most ``sample`` rows; all rows are indexed.
     Null or zero vectors, null ids, null or non-finite components and vectors of another than the most common length take no
-    part.  Rows that repeat an id count once, with their best score.
+    part.  Rows that repeat an id count once, with their best score.  Every query gets ``count`` others, or all if there are fewer.
     """
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(vectors[vec_id].cast("long").alias("vec_id"), vectors[embedding].cast("array<double>").alias("v"), F.coalesce(query, F.lit(False)).alias("query"))
@@ -128,7 +141,13 @@ def nearest(vectors: DataFrame, query: Column, count: int = 20, vec_id: str = "v
     placed = stored(rows.mapInArrow(index, "vec_id long, query boolean, vector binary, own array<long>, asked array<long>"), "curve-ranges")
     own = placed.select("vec_id", "vector", F.lit(False).alias("query"), F.posexplode("own").alias("curve", "range"))
     asked = placed.where("query").select("vec_id", "vector", "query", F.posexplode("asked").alias("curve", "at"))
-    asked = asked.select("vec_id", "vector", "query", "curve", F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - reach), F.least(F.lit(ranges - 1), F.col("at") + reach))).alias("range"))
+    held: dict[int, dict[int, int]] = {}
+    for r in own.groupBy("curve", "range").agg(F.count_distinct("vec_id").alias("ids")).collect():
+        held.setdefault(r["curve"], {})[r["range"]] = r["ids"]
+    # An id can be in each range once, so these are enough for ``count`` others.
+    windows = [(c, at, r) for c, rows in held.items() for at in range(ranges) for r in _window(rows, at, reach, ranges * (count + 1))]
+    windows = vectors.sparkSession.createDataFrame(windows, "curve int, at long, range long")
+    asked = asked.join(F.broadcast(windows), ["curve", "at"]).select("vec_id", "vector", "query", "curve", "range")
     # Ranges that hold many vectors or queries, copies of one vector too, are compared part by part.
     parts = lambda df, name: df.groupBy("curve", "range").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     split = F.broadcast(parts(own, "m").join(parts(asked, "n"), ["curve", "range"]))

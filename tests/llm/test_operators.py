@@ -116,6 +116,22 @@ def test_nearest_vectors_are_found(spark):
     assert len(got) == 1500 and hits / len(got) >= 0.9
 
 
+def test_many_equal_vectors_hide_no_neighbour(spark):
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(3000, 16))
+    vectors[1::3] = vectors[1]
+    vectors[::3] += vectors[1] / 3
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(table, F.col("vec_id") % 3 == 0).collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    near = [q for q in range(0, 3000, 3) if (np.delete(vectors, q, axis=0) @ vectors[q] > vectors[1] @ vectors[q] + 1e-9).sum() < 20]
+    assert len(near) > 50 and np.mean([any(v % 3 == 1 for v in found[q]) for q in near]) >= 0.9
+    few = neighbours.nearest(table.where("vec_id < 15"), F.lit(True)).groupBy("query_id").count().collect()
+    assert [r["count"] for r in few] == [14] * 15
+
+
 def test_fingerprints_survive_an_edit(spark):
     draw = random.Random(5)
     text = lambda: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(200))
