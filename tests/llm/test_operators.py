@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from adsieve.llm import bpe, hosts, imatch, interpolation, licences, neighbours, packing, pii, simhash, toxicity
+from adsieve.llm import bpe, hosts, imatch, interpolation, licences, neighbours, packing, pii, queries, simhash, toxicity
 from adsieve.operators.components import components
 
 SCHEMA = "doc_id long, text string, ids string, block string, _text string"
@@ -250,6 +250,22 @@ def test_strict_spans_match_plain_patterns():
         assert judge.spans(text)[0] == plain(text)
 
 
+def test_loose_spellings_are_found_without_examples_in_the_table(spark):
+    texts = {
+        "call 212-555-0187 now": "call [PHONE] now", "write jane at example dot com today": "write [EMAIL] today", "card 4111.1111.1111.1111 here": "card [CARD] here",
+        "host 10[.]0[.]0[.]7 is up": "host [IP] is up", "on 2024-01-02 12:30:15 we met": None, "not 4111.1111.1111.1112 here": None, "look at example.com": None, "1,250,000,000 people": None}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in pii.redact(table, pii.fit(table)).collect()}
+    assert [got[k] for k in range(len(texts))] == [want or text for text, want in texts.items()]
+
+
+def test_personal_data_is_counted_by_kind(spark, scratch_dir):
+    table = spark.createDataFrame([(1, "a.b@example.com or c@example.org, host 10.0.0.7"), (2, None)], "doc_id long, text string")
+    table.write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in queries.personal_data(spark, scratch_dir).collect()}
+    assert got == {1: (2, 1, 0, 0), 2: (0, 0, 0, 0)}
+
+
 def test_redaction_keeps_rows_and_other_text(spark):
     rows = [(k, f"call +1 456 555 {1000 + k} or 4111 1111 1111 1111, not 4111 1111 1111 1112 é", "z") for k in range(30)] + [(40, None, None), (41, "", "")]
     table = spark.createDataFrame(rows, "doc_id long, text string, spans string")
