@@ -1,6 +1,6 @@
-"""Licence scans with a suffix automaton of licence notices.
+"""Licence scans with a suffix automaton of licence texts and notices.
 
-One automaton holds all notices as word sequences.  Reading a text through it
+One automaton holds all whole licence texts and short notices as word sequences.  Reading a text through it
 gives at each word the longest passage of any notice that ends there.  Known phrases
 are read off these matches, and long matches that follow each other in text and notice are
 chained into a span that covers so much of the notice.
@@ -9,6 +9,7 @@ chained into a span that covers so much of the notice.
 from __future__ import annotations
 
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ from adsieve.llm.batches import map_batches, utf8
 
 #: Phrases that name a licence wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Opening words of common licence notices, with the label they stand for.
+#: Short notices of common licences, with the label they stand for.
 NOTICES = (
+    ("apache", "Licensed under the Apache License"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
@@ -34,6 +36,8 @@ NOTICES = (
 )
 #: Words of a match that counts for a chain, words that may lie between two matches, and the part of a notice a span must cover.
 LONG, GAP, COVERED = 3, 8, 0.7
+#: Words of a licence text that are a span whatever part of it they cover.
+PASSAGE = 20
 _KEPT = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -100,9 +104,10 @@ class Scanner:
         self.automaton = Automaton(coded)
         # The phrases that end with the longest passage of a state.
         self.ends: list[list[int]] = []
+        longest = max(self.sizes[:self.known], default=0)
         for places, length in zip(self.automaton.places, self.automaton.length):
             number, end = next(iter(places.items()), (0, 0))
-            passage = coded[number][end - length:end]
+            passage = coded[number][end - min(length, longest):end]
             self.ends.append([k for k in range(self.known) if length >= self.sizes[k] and passage[-self.sizes[k]:] == coded[k]])
 
     def scan(self, text: bytes) -> tuple[int, list[tuple[str, int, int]], list[tuple[str, int, int, float]]]:
@@ -139,7 +144,13 @@ class Scanner:
                     own[-1] = [last[0], end, place, last[3] + min(size, place - last[2])]
                 else:
                     own.append([end - size, end, place, size])
-        return sorted((self.labels[k], a, b, n / self.sizes[k]) for k, own in chains.items() for a, b, _, n in own if n >= COVERED * self.sizes[k])
+        return sorted((self.labels[k], a, b, n / self.sizes[k]) for k, own in chains.items() for a, b, _, n in own if n >= min(PASSAGE, COVERED * self.sizes[k]))
+
+
+@lru_cache(maxsize=1)
+def whole_texts() -> tuple[tuple[str, str], ...]:
+    """Label and text of whole licences; the label is the file's name without its version."""
+    return tuple((f.stem.split("-")[0], f.read_text("utf-8")) for f in sorted(Path(__file__).with_name("licence_texts").glob("*.txt")))
 
 
 @lru_cache(maxsize=4)
@@ -148,14 +159,15 @@ def scanner(phrases: tuple[tuple[str, str], ...], notices: tuple[tuple[str, str]
     return Scanner(dict(phrases), notices)
 
 
-def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", phrases: dict[str, str] | None = None, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
+def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", phrases: dict[str, str] | None = None, notices: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
     """``(doc_id, n_words, phrases, notices)`` of every row.
 
     ``phrases`` are all places of the known phrases and ``notices`` the spans that
-    cover a licence notice, as label, start and end in words (end exclusive), and for notices the share
+    cover a notice or a long passage of a licence text, as label, start and end in words (end exclusive), and for notices the share
     covered.  Null and empty texts have no words; repeated rows and null ids come back as given.
     """
     known = tuple((PHRASES if phrases is None else phrases).items())
+    notices = NOTICES + whole_texts() if notices is None else notices
     place = [("label", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
     as_list = lambda rows, fields: pa.array([[dict(zip(dict(fields), r)) for r in own] for own in rows], pa.list_(pa.struct(fields)))
 

@@ -197,6 +197,15 @@ def test_licence_phrases_match_a_plain_search():
         assert (label, 1.0) in [(name, covered) for name, _, _, covered in scanner.scan(f"so the {notice} here".encode())[2]]
 
 
+def test_parts_of_licence_texts_are_found(spark):
+    texts = dict(licences.whole_texts())
+    parts = [("mit", texts["mit"][texts["mit"].index("THE SOFTWARE IS"):]), ("bsd", texts["bsd"][200:900]), ("gpl", texts["gpl"][9000:11000]), ("apache", texts["apache"][4000:6000]), ("apache", "Licensed under the Apache License.")]
+    table = spark.createDataFrame([(k, f"Grobnik {t} grobnik") for k, (_, t) in enumerate([*parts, ("mit", texts["mit"])])], "doc_id long, text string")
+    got = {r.doc_id: r.notices for r in licences.scan(table).collect()}
+    assert all(label in {n.label for n in got[k]} for k, (label, _) in enumerate(parts))
+    assert ("mit", 1, 1 + len(licences.words(texts["mit"].encode())), 1.0) in [tuple(n) for n in got[5]]
+
+
 def test_toxic_texts_are_told_apart(spark):
     draw = random.Random(6)
     rows = [(k, " ".join([*draw.choices(WORDS, k=60), *(["grobnik"] if k % 4 == 0 else [])]), int(k % 4 == 0)) for k in range(600)]
