@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsieve.llm import bpe, hosts, interpolation, licences, neighbours, packing, pii, simhash, toxicity
+from adsieve.llm import bpe, hosts, interpolation, licences, neighbours, packing, pii, quality, simhash, toxicity
 from adsieve.sources.tables import read_table
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -86,3 +86,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     definition = bpe.tokenizer_from_json(os.path.join(bpe.tokenizer_folder(), "byte_bpe_50k.json"))
     cut = packing.pieces(read_table(spark, data_dir, "documents"), definition)
     return packing.pack(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document, learnt from the labels of three folds of four."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    found = quality.score(docs, quality.fit(docs, labels.where(_fold(4) != 2)))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
