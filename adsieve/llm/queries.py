@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsieve.llm import bpe, hosts, interpolation, licences, neighbours, packing, pii, quality, simhash, toxicity
+from adsieve.llm import bpe, collocations, hosts, interpolation, licences, neighbours, packing, pii, quality, simhash, toxicity
 from adsieve.sources.tables import read_table
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -93,3 +93,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     found = quality.score(docs, quality.fit(docs, labels.where(_fold(4) != 2)))
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine(read_table(spark, data_dir, "documents"))
