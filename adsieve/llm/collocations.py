@@ -22,7 +22,9 @@ from adsieve.llm.quotients import Packing, combine, decode, encode
 from adsieve.llm.tally import tally
 
 #: Word places in a block, and distinct sequences in a filter before it is sent off.
-BLOCK, HELD = 1 << 20, 1 << 20
+BLOCK, HELD = 1 << 22, 1 << 20
+#: Buckets whose words are numbered apart.
+BUCKETS = 4_096
 #: Filters that merge at a time, and how many bits of the range each merge adds.
 FAN, DEEPER = 64, 6
 #: Size of the table that tells which word pairs can be frequent.
@@ -43,6 +45,15 @@ def _segments(text: bytes) -> Iterator[bytes]:
         start = end
 
 
+def _planes(places: np.ndarray) -> bytes:
+    """All lowest bytes first, then the next: the higher ones are mostly zero and compress well."""
+    return places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _places(planes: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(4, -1).T).view("<i4")[:, 0]
+
+
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(block, lang, places, words, counts)``: word numbers from 1, with 0 between pieces."""
     numbers = count(TaskContext.get().partitionId() << 32)
@@ -55,7 +66,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             times = np.bincount(places, minlength=len(known) - 1)[1:]
             words = [w for w, k in known.items() if k > 0]
             yield pa.RecordBatch.from_pydict({
-                "block": pa.array([next(numbers)], pa.int64()), "lang": pa.array([lang]), "places": pa.array([places.astype("<i4").tobytes()], pa.binary()),
+                "block": pa.array([next(numbers)], pa.int64()), "lang": pa.array([lang]), "places": pa.array([_planes(places)], pa.binary()),
                 "words": pa.array([words], pa.list_(pa.binary())), "counts": pa.array([times], pa.list_(pa.int64()))})
 
     for batch in slices(batches):
@@ -63,26 +74,30 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if lang not in held:
                 known: dict[bytes, int] = defaultdict(count(1).__next__)
                 known |= {b"\n": 0, b"": -1}
-                held[lang] = known, [np.zeros(1, dtype=np.int64)]
+                held[lang] = known, [np.zeros(1, dtype=np.int32)]
             known, parts = held[lang]
             for segment in _segments(text.translate(LETTERS)):
-                own = np.fromiter(map(known.__getitem__, segment.replace(b"\n", b" \n ").split(b" ")), dtype=np.int64)
+                own = np.fromiter(map(known.__getitem__, segment.replace(b"\n", b" \n ").split(b" ")), dtype=np.int32)
                 parts.append(own[own >= 0])
                 size += len(parts[-1])
-            parts.append(np.zeros(1, dtype=np.int64))
+            parts.append(np.zeros(1, dtype=np.int32))
             if size >= BLOCK:
                 yield from leave()
                 held, size = {}, 0
     yield from leave()
 
 
-def _numbered(words: DataFrame) -> DataFrame:
-    """Add ``id``: 1 and on without gaps, over all partitions."""
-    marked = stored(words.withColumn("_at", F.monotonically_increasing_id()), "frequent-words").withColumn("_task", F.shiftright("_at", 33))
-    sizes = marked.groupBy("_task").count()
-    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)  # one row for each partition
-    base = sizes.select("_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
-    return marked.join(F.broadcast(base), "_task").select(*words.columns, (F.col("_base") + F.col("_at") - F.shiftleft("_task", 33) + 1).alias("id"))
+def _numbered(entries: DataFrame, least: int) -> DataFrame:
+    """The blocks' entries of words found ``least`` times or more, with their total ``a`` and an ``id``: 1 and on without gaps.
+
+    One shuffle brings the entries of a word together and numbers the words of each bucket.
+    """
+    dealt = entries.withColumn("bucket", F.pmod(F.xxhash64("lang", "word"), F.lit(BUCKETS))).repartition("bucket")
+    counted = dealt.withColumn("a", F.sum("count").over(Window.partitionBy("bucket", "lang", "word"))).where(F.col("a") >= least)
+    numbered = stored(counted.withColumn("number", F.dense_rank().over(Window.partitionBy("bucket").orderBy("lang", "word"))).drop("count"), "frequent-words")
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row for each bucket
+    base = numbered.groupBy("bucket").agg(F.max("number").alias("size")).select("bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
+    return numbered.join(F.broadcast(base), "bucket").withColumn("id", F.col("base") + F.col("number")).select("block", "at", "lang", "word", "a", "id")
 
 
 def _filters(rows: np.ndarray, counts: np.ndarray, length: int, shard: int, bits: int, high: int, depth: int) -> Iterator[dict]:
@@ -127,7 +142,7 @@ def _sequences(blocks: DataFrame, width: int, lengths: range, pairs: np.ndarray
 
         for batch in batches:
             for places, known in zip(batch.column(0), batch.column(1)):
-                common = np.zeros(int(max(known.values.field(0).to_numpy().max(), (own := np.frombuffer(places.as_buffer(), dtype="<i4")).max())) + 1, dtype=np.int64)
+                common = np.zeros(int(max(known.values.field(0).to_numpy().max(), (own := _places(places.as_buffer())).max())) + 1, dtype=np.int64)
                 common[known.values.field(0).to_numpy()] = known.values.field(1).to_numpy()
                 own = common[own]
                 fits = own > 0
@@ -201,10 +216,10 @@ def mine(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2_000,
     blocks = stored(texts.mapInArrow(_blocks, "block long, lang string, places binary, words array<binary>, counts array<long>"), "word-blocks")
     entries = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "e")).select("block", "lang", (F.col("at") + 1).alias("at"), F.col("e.words").alias("word"), F.col("e.counts").alias("count"))
     totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    words = _numbered(entries.groupBy("lang", "word").agg(F.sum("count").alias("a")).where(F.col("a") >= least))
-    words = stored(words, "numbered-words")
+    frequent = _numbered(entries, least)
+    words = stored(frequent.select("lang", "word", "a", "id").distinct(), "numbered-words")
     width = max(1, int(words.agg(F.max("id")).first()[0] or 0).bit_length())
-    known = entries.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("at", "id")).alias("known"))
+    known = frequent.groupBy("block").agg(F.collect_list(F.struct("at", "id")).alias("known"))
     common = stored(blocks.select("block", "places").join(known, "block").select("places", "known"), "common-blocks")
 
     pairs = stored(_frequent(_sequences(common, width, range(2, 3), None), width, least), "frequent-pairs")
