@@ -222,3 +222,38 @@ def seed_from_history(postings: DataFrame) -> DataFrame:
         .groupBy("company_profile")
         .agg(F.count(F.lit(1)).alias("fake_ads"))
     )
+
+
+def screen_files(registry: DataFrame, records: DataFrame, scorer, threshold: int = THRESHOLD) -> DataFrame:
+    """Screen many files at once as if each were a batch of its own, oldest first.
+
+    ``records`` carry ``file_name`` and ``file_time``.  A company's count depends on its own ads alone: it rises by the
+    flagged ones until it passes ``threshold``, and by one for each file from then on.  Running sums over one
+    row for each company and file therefore replace one pass for each file.  Ads of companies that are offenders from
+    the start are not scored.
+
+    Returns ``(company_profile, file_name, file_time, ads, flagged, blocked, fake_ads_before, fake_ads_after)``, one row per company and
+    file; ads without a company share a row with a null company, which is never blocked and counts nothing.
+    """
+    known = registry_rows(registry)
+    own = company(F.col("company_profile")).alias("company_profile")
+    offenders = known.where(F.col("fake_ads") > threshold)
+    flags = scorer(exclude_offenders(records, offenders)).where(F.col("prediction") == 1)
+    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    rows = records.select(own, "file_name", "file_time", one.alias("ads"), none.alias("flagged")).unionByName(
+        flags.select(own, "file_name", F.lit(None).cast("timestamp").alias("file_time"), none.alias("ads"), one.alias("flagged")))
+    sums = rows.groupBy("company_profile", "file_name").agg(F.max("file_time").alias("file_time"), F.sum("ads").alias("ads"), F.sum("flagged").alias("flagged"))
+    told = sums.join(known.withColumnRenamed("fake_ads", "_start"), "company_profile", "left")
+
+    order = Window.partitionBy("company_profile").orderBy("file_time", "file_name")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    count = F.coalesce("_start", F.lit(0)) + F.coalesce(F.sum("flagged").over(earlier), F.lit(0))
+    named = F.col("company_profile").isNotNull()
+    told = told.withColumn("_count", count).withColumn("blocked", named & (F.col("_count") > threshold))
+    crossed = F.min(F.when(F.col("blocked"), F.col("_count"))).over(order)
+    before = F.when(F.col("blocked"), crossed + F.coalesce(F.sum(F.col("blocked").cast("bigint")).over(earlier), F.lit(0))).otherwise(F.col("_count"))
+    told = told.withColumn("_before", before).withColumn("_rise", F.when(F.col("blocked"), 1).when(named, F.col("flagged")).otherwise(0))
+    return told.select(
+        "company_profile", "file_name", "file_time", "ads", F.when(F.col("blocked"), 0).otherwise(F.col("flagged")).cast("bigint").alias("flagged"), "blocked",
+        F.when(named & (F.col("_start").isNotNull() | (F.col("_before") > 0)), F.col("_before")).cast("bigint").alias("fake_ads_before"),
+        F.when(named, F.col("_before") + F.col("_rise")).cast("bigint").alias("fake_ads_after"))
