@@ -54,14 +54,6 @@ def failed_rules(rules=VALIDATION_RULES):
     return F.array_sort(F.array_compact(names))
 
 
-def validate_postings(postings: DataFrame, rules=VALIDATION_RULES) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (valid, quarantined); quarantined rows carry ``reasons``."""
-    checked = postings.withColumn("reasons", failed_rules(rules))
-    valid = checked.where(F.size("reasons") == 0).drop("reasons")
-    quarantined = checked.where(F.size("reasons") > 0)
-    return valid, quarantined
-
-
 def raw_columns(df: DataFrame) -> DataFrame:
     """posting_id and the 18 raw ad columns, in order."""
     return df.select("posting_id", *RAW_COLUMNS)

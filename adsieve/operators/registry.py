@@ -70,14 +70,6 @@ def exclude_offenders(batch: DataFrame, offenders: DataFrame) -> DataFrame:
     return kept.drop("_company")
 
 
-def blocked_records(batch: DataFrame, offenders: DataFrame) -> DataFrame:
-    """Batch records of offender companies, with the offender's registry value."""
-    keys = offenders.select(F.col("company_profile").alias("_company"), F.col("fake_ads").alias("registry_before"))
-    tagged = batch.withColumn("_company", company(F.col("company_profile")))
-    hit = tagged.join(keys, "_company", "inner")
-    return hit.drop("_company")
-
-
 def bump_offenders(offenders: DataFrame) -> DataFrame:
     """Each offender's registry value plus one, however many ads it sent."""
     return offenders.select("company_profile", (F.col("fake_ads") + 1).alias("fake_ads"))
@@ -154,32 +146,6 @@ def screen_batch(registry: DataFrame, batch: DataFrame, scorer, threshold: int =
     return step.select("company_profile", F.col("fake_ads_after").alias("fake_ads")), offenders, scored
 
 
-BATCH_LOG_SCHEMA = (
-    "kind string, company_profile string, fake_ads bigint, file_name string, record_no int, posting_id bigint, "
-    "registry_before bigint, batch_id bigint, fake_ads_before bigint, fake_ads_after bigint, raw_record string"
-)
-
-
-def batch_log(step: DataFrame, blocked: DataFrame, malformed: DataFrame, files: list[str], batch_id: int) -> DataFrame:
-    """All that a batch leaves behind, as one table that one write commits.
-
-    ``kind`` tells the parts apart: the new 'registry', 'blocked' records, 'changes'
-    of the registry, 'malformed' records with their raw text, and each 'file' of the batch.
-    """
-    read = step.sparkSession.createDataFrame([("file", f) for f in files], "kind string, file_name string")
-    malformed = malformed.select(F.lit("malformed").alias("kind"), "file_name", "record_no", "raw_record")
-    registry = step.select(F.lit("registry").alias("kind"), "company_profile",
-                           F.col("fake_ads_after").alias("fake_ads"))
-    blocked = blocked.select(F.lit("blocked").alias("kind"), "file_name", "record_no", "posting_id",
-                             "company_profile", "registry_before")
-    changes = changed(step).select(F.lit("changes").alias("kind"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                   "file_name", "company_profile", "fake_ads_before", "fake_ads_after")
-    log = registry
-    for part in (blocked, changes, malformed, read):
-        log = log.unionByName(part, allowMissingColumns=True)
-    return log
-
-
 def screen_step(registry: DataFrame, batch: DataFrame, scorer, threshold: int = THRESHOLD,
                 offenders: DataFrame | None = None):
     """Like ``screen_batch`` but returns the before/after table of ``registry_step``."""
@@ -189,13 +155,6 @@ def screen_step(registry: DataFrame, batch: DataFrame, scorer, threshold: int =
     return registry_step(registry, offenders, scored), offenders, scored
 
 
-def changed(step: DataFrame) -> DataFrame:
-    """Rows of a registry step whose value changed or appeared."""
-    return step.where(
-        F.col("fake_ads_before").isNull() | (F.col("fake_ads_after") != F.col("fake_ads_before"))
-    )
-
-
 def blocked_share(records: DataFrame, blocked: DataFrame) -> DataFrame:
     """Share of each file's records that were blocked, files numbered in the order they were screened.
 

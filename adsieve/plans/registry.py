@@ -7,11 +7,9 @@ the same operators file by file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adsieve.functions import text as tx
 from adsieve.operators import registry as rg
-from adsieve.operators.cleaning import dedupe_postings
 from adsieve.session import work_dir
 from adsieve.sources import snapshots
 from adsieve.sources.tables import read_table
@@ -67,11 +65,3 @@ def registry_upsert(spark: SparkSession, data_dir: str, store: str | None = None
     snapshots.write(current, root, 0)
     path = snapshots.write(rg.registry_upsert(snapshots.read(spark, root, 0), updates), root, 1)
     return spark.read.parquet(path)
-
-
-def company_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct non-empty profiles of the history (one row per company)."""
-    ads = dedupe_postings(read_table(spark, data_dir, "postings"))
-    return ads.select(tx.company(F.col("company_profile")).alias("company_profile")).where(
-        F.col("company_profile").isNotNull()
-    ).distinct()

@@ -77,6 +77,9 @@ AD_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS]
 )
 
+# What tells one arriving record from all others, and its ad.
+RECORD_COLUMNS = ("file_name", "record_no", "posting_id", *RAW_COLUMNS)
+
 # Hand features in model order (before the two category indexes).
 HAND_FEATURES = (
     "short_description",

@@ -1,36 +1,20 @@
 """Streaming jobs on raw ad files: load them with a quarantine, or screen them with a full account of each file.
 
-Both take as many files as have landed in one go; results are those of one file at a
-time, oldest first, then by name.
-
-The registry of the screening job is kept as changes.  A batch commits one folder with what it changed and what became of
-each file, and never rewrites the companies it didn't touch.  Every ``SPAN`` batches the changes are folded into a new
-base, so a batch reads one base and few changes, however long the stream has run.  As counts never fall, a company's
-highest count is its latest, and reading a change twice does no harm.
+Both take as many files as have landed in one go.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsieve.operators import registry as rg
 from adsieve.operators.partitioning import spread
-from adsieve.sources import files, snapshots
+from adsieve.schemas import RECORD_COLUMNS
+from adsieve.sources import snapshots
 from adsieve.sources.raw_files import raw_file_stream, split_records
-from adsieve.streaming.jobs import RECORD_COLUMNS, start
-
-#: Batches whose changes share a base.
-SPAN = 100
-
-ACCOUNT = ("records", "malformed", "blocked", "scored", "flagged", "registry_growth")
-LOG_SCHEMA = (
-    "kind string, checkpoint string, file_name string, file_time timestamp, " + ", ".join(f"{c} bigint" for c in ACCOUNT)
-    + ", company_profile string, fake_ads_before bigint, fake_ads_after bigint, record_no int, reason string, record string"
-)
-
+from adsieve.streaming import screening
+from adsieve.streaming.source import start
 
 def load(spark: SparkSession, landing: str, out_root: str, checkpoint: str, available_now: bool = True, seconds: int = 100,
          files_per_trigger: int = 1_000, pattern: str | None = None):
@@ -55,107 +39,11 @@ def quarantined(spark: SparkSession, out_root: str) -> DataFrame:
     return rows if rows is not None else spark.createDataFrame([], "file_name string, record_no int, reason string, record string")
 
 
-def _changes(store: str, span: int) -> str:
-    return f"{store}/changes/{span:08d}"
-
-
-def _registry_root(store: str) -> str:
-    return f"{store}/registry"
-
-
-def seed(registry: DataFrame, store: str) -> None:
-    """Commit the starting registry, once."""
-    snapshots.write(rg.registry_rows(registry), _registry_root(store), 0)
-
-
-def _registry(spark: SparkSession, store: str, span: int, before: int | None = None) -> DataFrame:
-    """The registry as changed by the batches of ``span`` numbered below ``before``."""
-    base = snapshots.path_of(spark, _registry_root(store), span)
-    if base is None:
-        if span == 0:
-            raise RuntimeError("the registry has no starting snapshot")
-        base = snapshots.write(_registry(spark, store, span - 1), _registry_root(store), span)
-    rows = spark.read.parquet(base)
-    changed = snapshots.paths(spark, _changes(store, span), before)
-    if not changed:
-        return rows
-    log = spark.read.schema(LOG_SCHEMA).parquet(*changed).where(F.col("kind") == "change")
-    both = rows.unionByName(log.select("company_profile", F.col("fake_ads_after").alias("fake_ads")))
-    return both.groupBy("company_profile").agg(F.max("fake_ads").alias("fake_ads"))
-
-
-def _account(turns: DataFrame, rows: DataFrame) -> DataFrame:
-    """What became of the records of each file, also of files without any."""
-    zero = F.lit(0).cast("bigint")
-    bad = F.col("reason").isNotNull().cast("bigint")
-    read = rows.select("file_name", "file_time", bad.alias("malformed"), *(zero.alias(c) for c in ("blocked", "scored", "flagged", "registry_growth")))
-    screened = turns.select(
-        "file_name", F.lit(None).cast("timestamp").alias("file_time"), zero.alias("malformed"),
-        F.when(F.col("blocked"), F.col("ads")).otherwise(0).cast("bigint").alias("blocked"), F.when(F.col("blocked"), 0).otherwise(F.col("ads")).cast("bigint").alias("scored"),
-        "flagged", F.coalesce(F.col("fake_ads_after") - F.coalesce("fake_ads_before", zero), zero).alias("registry_growth"))
-    sums = read.unionByName(screened).groupBy("file_name").agg(F.max("file_time").alias("file_time"), *(F.sum(c).alias(c) for c in ACCOUNT[1:]))
-    return sums.withColumn("records", F.col("malformed") + F.col("blocked") + F.col("scored"))
-
-
 def screen(spark: SparkSession, landing: str, store: str, checkpoint: str, scorer, available_now: bool = True, seconds: int = 100,
            files_per_trigger: int = 1_000, pattern: str | None = None, threshold: int = rg.THRESHOLD):
     """Set malformed records aside, block repeat offenders, score the rest and keep the registry.
 
-    ``seed`` must have committed the starting registry.  A batch is one commit: replayed after a stop, it finds its number
-    taken and does nothing.  A store that another checkpoint has written to is refused, as
-    the two would not agree on the files that are done.
+    ``screening.seed`` must have committed the starting registry, and ``screening`` reports on what was done.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        owner = json.loads(files.read_marker(spark, f"{checkpoint}/metadata"))["id"]
-        span = batch_id // SPAN
-        for path in snapshots.paths(spark, _changes(store, 0))[:1]:
-            holder = spark.read.schema(LOG_SCHEMA).parquet(path).where(F.col("kind") == "owner").first()
-            if holder["checkpoint"] != owner:
-                raise RuntimeError(f"the registry store {store} belongs to another checkpoint")
-        if snapshots.path_of(spark, _changes(store, span), batch_id) is not None:
-            return
-        rows = split_records(spread(batch, floor=1)).persist()
-        good = rows.where((F.col("record_no") > 0) & F.col("reason").isNull())
-        turns = rg.screen_files(_registry(spark, store, span, batch_id), good.select("file_time", *RECORD_COLUMNS), scorer, threshold).persist()
-        try:
-            log = spark.createDataFrame([("owner", owner)], "kind string, checkpoint string")
-            for kind, part in (
-                ("file", _account(turns, rows)),
-                ("change", turns.where("fake_ads_after > coalesce(fake_ads_before, 0)").select("company_profile", "file_name", "file_time", "fake_ads_before", "fake_ads_after")),
-                ("malformed", rows.where(F.col("reason").isNotNull()).select("file_name", "file_time", "record_no", "reason", "record")),
-            ):
-                log = log.unionByName(part.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
-            snapshots.write(log, _changes(store, span), batch_id)
-        finally:
-            turns.unpersist()
-            rows.unpersist()
-
+    handle = screening.batch_handler(store, checkpoint, lambda batch: split_records(spread(batch, floor=1)), scorer, threshold)
     return start(raw_file_stream(spark, landing, files_per_trigger, pattern), handle, checkpoint, available_now, seconds)
-
-
-def _log(spark: SparkSession, store: str, kind: str) -> DataFrame:
-    """All rows of a kind, with ``batch``, the number of their commit."""
-    spans = sorted(files.list_names(spark, f"{store}/changes"))
-    found = [p for span in spans for p in snapshots.paths(spark, f"{store}/changes/{span}")]
-    rows = spark.read.schema(LOG_SCHEMA).parquet(*found) if found else spark.createDataFrame([], LOG_SCHEMA)
-    number = F.regexp_extract(F.col("_metadata.file_path"), r"/snapshot-(\d+)-", 1).cast("long") if found else F.lit(None).cast("long")
-    return rows.withColumn("batch", number).where(F.col("kind") == kind)
-
-
-def current_registry(spark: SparkSession, store: str) -> DataFrame:
-    """``(company_profile, fake_ads)`` after the last finished batch."""
-    spans = [int(s) for s in files.list_names(spark, f"{store}/changes")]
-    return _registry(spark, store, max(spans, default=0))
-
-
-def account(spark: SparkSession, store: str) -> DataFrame:
-    """One row per file: its records, and how many were malformed, blocked, scored and flagged; what it added to the registry."""
-    return _log(spark, store, "file").select("file_name", *ACCOUNT)
-
-
-def set_aside(spark: SparkSession, store: str) -> DataFrame:
-    """Malformed records with their exact text; ``batch_id`` numbers all files in the order they were screened."""
-    order = F.row_number().over(Window.orderBy("batch", "file_time", "file_name")) - 1  # one row for each file
-    numbers = _log(spark, store, "file").select(order.cast("bigint").alias("batch_id"), "file_name")
-    return numbers.join(_log(spark, store, "malformed").select("file_name", "record_no", "reason", "record"), "file_name").select("batch_id", "file_name", "record_no", "reason", "record")
