@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from adsieve.llm.tally import tally
 #: Word places in a block, and distinct sequences in a filter before it is sent off.
 BLOCK, HELD = 1 << 22, 1 << 20
 #: Buckets whose words are numbered apart.
-BUCKETS = 4_096
+BUCKETS = 1_024
 #: Filters that merge at a time, and how many bits of the range each merge adds.
 FAN, DEEPER = 64, 6
 #: Size of the table that tells which word pairs can be frequent.
@@ -90,14 +90,15 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _numbered(entries: DataFrame, least: int) -> DataFrame:
     """The blocks' entries of words found ``least`` times or more, with their total ``a`` and an ``id``: 1 and on without gaps.
 
-    One shuffle brings the entries of a word together and numbers the words of each bucket.
+    One shuffle brings the entries of a word together and numbers the words of each bucket; the driver adds up one
+    number for each bucket.
     """
     dealt = entries.withColumn("bucket", F.pmod(F.xxhash64("lang", "word"), F.lit(BUCKETS))).repartition("bucket")
     counted = dealt.withColumn("a", F.sum("count").over(Window.partitionBy("bucket", "lang", "word"))).where(F.col("a") >= least)
     numbered = stored(counted.withColumn("number", F.dense_rank().over(Window.partitionBy("bucket").orderBy("lang", "word"))).drop("count"), "frequent-words")
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row for each bucket
-    base = numbered.groupBy("bucket").agg(F.max("number").alias("size")).select("bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
-    return numbered.join(F.broadcast(base), "bucket").withColumn("id", F.col("base") + F.col("number")).select("block", "at", "lang", "word", "a", "id")
+    sizes = {r["bucket"]: r["size"] for r in numbered.groupBy("bucket").agg(F.max("number").alias("size")).collect()}
+    base = F.array(*map(F.lit, accumulate((sizes.get(k, 0) for k in range(BUCKETS - 1)), initial=0)))
+    return numbered.select("block", "at", "lang", "word", "a", (F.get(base, F.col("bucket").cast("int")) + F.col("number")).cast("long").alias("id"))
 
 
 def _filters(rows: np.ndarray, counts: np.ndarray, length: int, shard: int, bits: int, high: int, depth: int) -> Iterator[dict]:
