@@ -11,6 +11,7 @@ import base64
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 from adsieve.llm.batches import extended, map_batches, utf8
 
 #: Pieces that a worker remembers, the longest of them in characters, and how many are merged at a time.
-REMEMBERED, SHORT, AT_ONCE = 200_000, 48, 4_096
+REMEMBERED, SHORT, AT_ONCE = 100_000, 48, 4_096
 #: Characters of text that are cut into pieces at a time, and marks that end a word and are merged apart from it.
 CHARACTERS, MARKS = 1 << 20, ".,;:!?*%#$&)"
 
@@ -82,7 +83,10 @@ class Codec:
         for token, number in vocabulary.items():
             self.tokens[number] = bytes(value[c] for c in token)
         self._lengths = np.array([len(t) for t in self.tokens], dtype=np.int64)
-        self._known: dict[str, bytes | None] = {}
+        # The pieces met last, and those before them: frequent ones pass on, so neither grows without end.
+        self._known: dict[str, bytes] = {}
+        self._former: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {}
         self._model = self._tokenizer.model
         self._names = dict(enumerate(byte_characters()))
 
@@ -90,30 +94,49 @@ class Codec:
         slices = (pieces[k:k + AT_ONCE] for k in range(0, len(pieces), AT_ONCE))
         return [np.array(e.ids, dtype="<u4").tobytes() for own in slices for e in self._tokenizer.encode_batch(own, add_special_tokens=False)]
 
-    def _letters(self, piece: str) -> bytes | None:
-        """The ids of a space, a Latin word and any marks behind it, which are two tokens' worth of text at most; None for other pieces."""
-        word = piece.rstrip(MARKS)
-        if not word.isalpha() or not (word.isascii() or max(word) < "\u0250"):
-            return None
-        shown = word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(self._names)
-        ids = [t.id for t in self._model.tokenize(self._names[32] + shown)]
-        if len(word) < len(piece):
-            ids += [t.id for t in self._model.tokenize(piece[len(word):])]
-        return array("I", ids).tobytes()
+    def _learn(self, pieces: Iterable[str]) -> list[str]:
+        """Remember the ids of pieces with a space before them; returns those that are too long to be kept.
+
+        A Latin word and the marks behind it are merged apart, which spares the library's work on whole texts.
+        """
+        tokenize, known, marks, other = self._model.tokenize, self._known, self._marks, []
+        for piece in pieces:
+            word = piece.rstrip(MARKS)
+            if word.isascii() and word.isalpha():
+                shown = word
+            elif word.isalpha() and max(word) < "\u0250":
+                shown = word.encode("utf-8").decode("latin-1").translate(self._names)
+            else:
+                other.append(piece)
+                continue
+            ids = array("I", [t.id for t in tokenize("\u0120" + shown)]).tobytes()
+            if len(word) < len(piece):
+                end = piece[len(word):]
+                if end not in marks:
+                    marks[end] = array("I", [t.id for t in tokenize(end)]).tobytes()
+                ids += marks[end]
+            known[piece] = ids
+        known.update(zip(other, self._merge([" " + p for p in other])))
+        return [p for p in other if len(p) > SHORT]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        cut = [t.split(" ") if "  " not in t else re.split(r"(?<=\S) ", t) for t in texts]
+        cut = [t.split(" ") for t in texts]
+        # A space behind another blank may belong to it: such texts are cut behind visible characters only.
+        words = set().union(*cut)
+        blank = {p for p in words.difference(self._known, self._former) if not p or p[-1].isspace()}
+        if blank:
+            cut = [c if blank.isdisjoint(c[:-1]) else re.split(r"(?<=\S) ", t) for c, t in zip(cut, texts)]
+            words = set().union(*(c[1:] for c in cut))
         if len(self._known) > REMEMBERED:
-            self._known = {}
-        new = set().union(*(c[1:] for c in cut)).difference(self._known)
-        self._known.update((p, self._letters(p)) for p in new)
-        other = [p for p in new if self._known[p] is None]
-        self._known.update(zip(other, self._merge([" " + p for p in other])))
+            self._known, self._former, self._marks = {}, self._known, {}
+        new = words.difference(self._known)
+        again = new.intersection(self._former)
+        self._known.update(zip(again, map(self._former.__getitem__, again)))
+        long = self._learn(new - again)
         firsts = self._merge([c[0] for c in cut])
         ids = [first + b"".join(map(self._known.__getitem__, c[1:])) for first, c in zip(firsts, cut)]
-        for piece in other:
-            if len(piece) > SHORT:
-                del self._known[piece]
+        for piece in long:
+            del self._known[piece]
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
