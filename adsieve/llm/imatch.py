@@ -157,7 +157,10 @@ def compare_versions(docs: DataFrame, versions: DataFrame) -> DataFrame:
     Adds ``fingerprint, edited_fingerprint, near_edited, near_next``; the last is
     null where ``next_id`` names no document.  Empty texts have equal fingerprints, like all equal texts.
     """
-    found = stored(add_fingerprints(versions, lexicon(docs), {"text": "fingerprint", "edited": "edited_fingerprint"}), "fingerprints")
+    prints = ["fingerprint", "edited_fingerprint"]
+    found = add_fingerprints(versions.drop("_next"), lexicon(docs), dict(zip(("text", "edited"), prints)))
+    # Bytes take half the room of hex digits on their way.
+    found = stored(found.withColumns({c: F.unhex(c) for c in prints}), "fingerprints")
     others = found.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("_next")).dropDuplicates(["next_id"])
-    both = found.join(others, "next_id", "left").select(*found.columns, "_next")
+    both = found.join(others, "next_id", "left").select(*found.columns, "_next").withColumns({c: F.lower(F.hex(c)) for c in [*prints, "_next"]})
     return add_likeness(both, {"near_edited": ("fingerprint", "edited_fingerprint"), "near_next": ("fingerprint", "_next")}).drop("_next", "next_id")
