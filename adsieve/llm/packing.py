@@ -168,7 +168,8 @@ def pack(cut: DataFrame, capacity: int = 1024) -> DataFrame:
     numbered = stored(cut.mapInArrow(number, extended(cut, _task="long", _number="long")), "pieces")
     per_task = numbered.groupBy("length", "_task").count()
     before = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    base = per_task.select("length", "_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
+    # As a written table its size is known: while it is small it is sent to the pieces, so that they need not move.
+    base = stored(per_task.select("length", "_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base")), "piece-numbers")
     counts = {r["length"]: r["n"] for r in per_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     places = _places(fillings(counts, capacity))
     keys = places[:, 0] << 48 | places[:, 1]
