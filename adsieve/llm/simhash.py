@@ -52,14 +52,19 @@ def fingerprint(text: bytes, width: int = 3) -> int:
     return int(np.packbits(votes * 2 > len(ends), bitorder="little").view("<u8")[0])
 
 
+def version(docs: DataFrame, text: str = "text") -> F.Column:
+    """A hash of the whole text."""
+    return F.xxhash64(utf8(docs, text))
+
+
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row; the fingerprint is the signed form of the 64 bits."""
+    """``(doc_id, version, fingerprint)`` of every row; ``version`` tells texts of the same id apart, the fingerprint is the signed form of the 64 bits."""
 
     def run(batch: pa.RecordBatch) -> dict:
-        found = [fingerprint(t, width) for t in batch.column(1).to_pylist()]
-        return {"doc_id": batch.column(0), "fingerprint": np.array(found, dtype=np.uint64).view(np.int64)}
+        found = [fingerprint(t, width) for t in batch.column(2).to_pylist()]
+        return {"doc_id": batch.column(0), "version": batch.column(1), "fingerprint": np.array(found, dtype=np.uint64).view(np.int64)}
 
-    return map_batches(docs.select(docs[doc_id].cast("long"), utf8(docs, text)), run, "doc_id long, fingerprint long")
+    return map_batches(docs.select(docs[doc_id].cast("long"), version(docs, text), utf8(docs, text)), run, "doc_id long, version long, fingerprint long")
 
 
 def _mask(positions: Iterable[int]) -> int:
@@ -141,10 +146,11 @@ def _link_lists(max_bits: int):
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 3, max_bits: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
+    """``(doc_id, fingerprint, component_id, version, root)`` for every row of ``docs``.
 
     Documents are linked when their fingerprints differ in ``max_bits`` bits or
-    fewer (three at most); ``component_id`` is the smallest ``doc_id`` reachable over links.
+    fewer (three at most); ``component_id`` is the smallest ``doc_id`` reachable over links,
+    and ``root`` a fingerprint that names the component also where ids repeat.
 
     Null and blank texts have fingerprint zero and are linked like any other.
     Repeated rows come back as often as they are given.  A row whose id is null
@@ -160,5 +166,5 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     groups = components(lists.mapInArrow(_link_lists(max_bits), "a long, b long"))
     rooted = distinct.join(groups, distinct.fingerprint == groups.node, "left").select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(least, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = rooted.join(least, "root").select("fingerprint", "component_id", "root")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "version", "root")

@@ -326,3 +326,18 @@ def test_empty_tables_give_empty_results(docs, definition):
     assert licences.scan(none).count() == bpe.encode(none, definition).count() == pii.find(none, pii.fit(none)).count() == 0
     assert neighbours.nearest(none.withColumn("v", F.array(F.lit(1.0))), F.lit(True), vec_id="doc_id", embedding="v").count() == 0
     assert hosts.judge(none, {"org/": "allow"}, "doc_id", "text").count() == 0
+
+
+def test_stages_remove_toxic_texts_and_copies_only(spark, scratch_dir):
+    draw = random.Random(12)
+    text = lambda *more: " ".join([*("".join(draw.choices("abcdefghij", k=6)) for _ in range(80)), *more])
+    texts = [text("grobnik") if k % 4 == 0 else text() for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(300)], "doc_id long, toxic int")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    # Documents 500 to 502 copy others; 1 is given twice, and once more with a text of its own.
+    rows = [*enumerate(texts), (500, texts[1]), (501, texts[1] + " "), (502, texts[399]), (1, texts[1]), (1, texts[2] + text())]
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in rows], "doc_id long, text string, n_chars int")
+    clean = corpus_pipeline.drop_toxic(spark, docs, scratch_dir)
+    assert Counter(r.doc_id for r in clean.collect()) == Counter(k for k, t in rows if "grobnik" not in t)
+    kept = corpus_pipeline.drop_near_copies(spark, clean, scratch_dir)
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(k, t) for k, t in enumerate(texts) if k % 4] + [rows[-1]])
