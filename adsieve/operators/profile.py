@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from adsieve.functions import text as tx
 from adsieve.schemas import EXPLORE_TEXT_COLUMNS, FILLED_COLUMNS, MODEL_TEXT_COLUMNS
+from adsieve.sources.tables import stored
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -119,14 +120,19 @@ LENGTH_VARIABLES = (
 def mean_ranks(df: DataFrame, cols) -> DataFrame:
     """``df`` with each column replaced by its rank, ties sharing their mean rank.
 
-    Rows are counted per value first, so what is ordered and joined back is
-    one row per distinct value, however many rows share it.
+    All columns are counted by value in one pass, so what is ordered and joined back is
+    one row per column and distinct value, however many rows share it.
     """
+    cols = list(cols)
+    df = stored(df, "values")
+    values = df.select(F.explode(F.array(*(F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_value")) for c in cols))).alias("v"))
+    counts = values.groupBy("v._col", "v._value").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_col").orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("_n").over(before), F.lit(0))
+    ranks = stored(counts.select("_col", "_value", (below + (F.col("_n") + 1) / 2).alias("_rank")), "ranks")
     for c in cols:
-        counts = df.groupBy(F.col(c).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
-        below = F.coalesce(F.sum("_n").over(Window.orderBy("_value").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        ranks = counts.select("_value", (below + (F.col("_n") + 1) / 2).alias("_rank"))
-        df = df.join(ranks, df[c] == ranks["_value"]).withColumn(c, F.col("_rank")).drop("_value", "_rank")
+        own = ranks.where(F.col("_col") == c).select("_value", "_rank")
+        df = df.join(own, df[c].cast("double") == own["_value"]).withColumn(c, F.col("_rank")).drop("_value", "_rank")
     return df
 
 

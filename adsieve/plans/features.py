@@ -90,7 +90,7 @@ def company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one feature row per posting_id and return the written table."""
     out = out_dir or work_dir(spark, "feature_table")
-    ft.feature_table(_postings(spark, data_dir)).write.mode("overwrite").parquet(out)
+    ft.feature_table(_postings(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -102,7 +102,7 @@ def feature_class_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the history with repeated exports removed and return it."""
     out = out_dir or work_dir(spark, "dedupe_postings")
-    cl.dedupe_postings(_postings(spark, data_dir)).write.mode("overwrite").parquet(out)
+    cl.dedupe_postings(_postings(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -113,7 +113,7 @@ def validate_postings(spark: SparkSession, data_dir: str, out_dir: str | None =
     # One pass writes both outputs: rows are split by a partition column.
     (
         checked.withColumn("_valid", F.size("reasons") == 0)
-        .write.mode("overwrite")
+        .write
         .partitionBy("_valid")
         .parquet(f"{out}/checked")
     )
