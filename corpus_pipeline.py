@@ -25,10 +25,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies.
 
-    Of rows that repeat an id one stays.  Rows without an id can't be told apart and all stay.
+    Rows that repeat an id are documents of their own if their texts differ.  Rows without an id can't be told apart and all stay.
     """
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id is null"))
+    found = simhash.near_duplicates(docs).where("doc_id is not null")
+    kept = found.groupBy("root").agg(F.min(F.struct("doc_id", "version")).alias("one")).select("one.doc_id", F.col("one.version").alias("_version"))
+    told = docs.withColumn("_version", simhash.version(docs))
+    first = told.join(kept, ["doc_id", "_version"], "left_semi").dropDuplicates(["doc_id", "_version"])
+    return first.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
