@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adsieve.operators import aliases
 from adsieve.operators import arrivals as ar
 from adsieve.operators import contacts as rings
 from adsieve.operators.cleaning import dedupe_postings, raw_columns
@@ -34,6 +35,12 @@ def contact_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.contact_rings(read_table(spark, data_dir, "postings"), read_table(spark, data_dir, "arrivals"))
 
 
+def company_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies that appear under several, slightly reworded profiles, with their registry counts added up."""
+    tables = [read_table(spark, data_dir, name).select("company_profile") for name in ("postings", "arrivals", "fraud_registry")]
+    return aliases.company_aliases(tables[0].union(tables[1]).union(tables[2]), read_table(spark, data_dir, "fraud_registry"))
+
+
 def merge_ad_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the history with the latest arrivals upserted and return it.
 

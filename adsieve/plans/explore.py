@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from adsieve.functions import text as tx
 from adsieve.operators import crosstab as ct
+from adsieve.operators import patterns
 from adsieve.operators import profile as pr
 from adsieve.operators.cleaning import clean_postings as _clean
 from adsieve.operators.cleaning import dedupe_postings
 from adsieve.operators.features import labelled
-from adsieve.schemas import AD_SCHEMA, CATEGORY_COLUMNS, UNUSED_EXPORT_FLAG
+from adsieve.schemas import AD_SCHEMA, CATEGORY_COLUMNS, FLAG_COLUMNS, UNUSED_EXPORT_FLAG
 from adsieve.sources.tables import read_table
 
 
@@ -143,3 +144,8 @@ def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """posting_id and the model's joined ad text, one row per exported row."""
     return _postings(spark, data_dir).select("posting_id", tx.joined_text().alias("full_description"))
+
+
+def fraud_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of categorical values that match one fake ad in twenty or more."""
+    return patterns.fraud_patterns(dedupe_postings(read_table(spark, data_dir, "postings")), (*FLAG_COLUMNS, *CATEGORY_COLUMNS))

@@ -66,6 +66,9 @@ CATEGORY_COLUMNS = (
     "function",
 )
 
+# Yes-or-no columns, 't' or 'f'.
+FLAG_COLUMNS = ("telecommuting", "has_company_logo", "has_questions")
+
 UNUSED_EXPORT_FLAG = "in_balanced_dataset"
 LABEL = "fraudulent"
 FAKE = "t"
