@@ -221,7 +221,8 @@ def mine(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2_000,
     words = stored(frequent.select("lang", "word", "a", "id").distinct(), "numbered-words")
     width = max(1, int(words.agg(F.max("id")).first()[0] or 0).bit_length())
     known = frequent.groupBy("block").agg(F.collect_list(F.struct("at", "id")).alias("known"))
-    common = stored(blocks.select("block", "places").join(known, "block").select("places", "known"), "common-blocks")
+    # What the blocks learn grows with them, so it is never sent to every task.
+    common = stored(blocks.select("block", "places").join(known.hint("merge"), "block").select("places", "known"), "common-blocks")
 
     pairs = stored(_frequent(_sequences(common, width, range(2, 3), None), width, least), "frequent-pairs")
 
