@@ -26,9 +26,12 @@ def fraud_patterns(postings: DataFrame, columns: tuple[str, ...], one_in: int =
         common[row["column"]].append(row["value"])
     told = ads.select(*(F.when(F.col(c).isin(common[c]), F.col(c)).alias(c) for c in columns), "fake")
     merged = told.groupBy(*columns).agg(F.count("*").alias("ads"), F.sum("fake").alias("fake_ads"))
-    sums = merged.cube(*columns).agg(F.sum("ads").alias("ads"), F.sum("fake_ads").alias("fake_ads"), *(F.grouping(c).alias(f"_{c}") for c in columns))
-    for c in columns:  # a null that doesn't stand for "any" is a rare value
-        sums = sums.where((F.col(f"_{c}") == 1) | F.col(c).isNotNull())
-    some = sum((F.col(f"_{c}") for c in columns), F.lit(0)) < len(columns)
-    found = sums.where(some & (F.col("fake_ads") > 0) & (F.col("fake_ads") * one_in >= total))
+    bit = {c: F.lit(1 << k) for k, c in enumerate(columns)}
+    rare = sum((F.when(F.col(c).isNull(), bit[c]).otherwise(0) for c in columns), F.lit(0))
+    # Every number stands for the columns that its bits name; rare values are left out of all of them.
+    subsets = merged.withColumn("_rare", rare).withColumn("_set", F.explode(F.sequence(F.lit(1), F.lit((1 << len(columns)) - 1))))
+    subsets = subsets.where(F.col("_set").bitwiseAND(F.col("_rare")) == 0)
+    chosen = [F.when(F.col("_set").bitwiseAND(bit[c]) != 0, F.col(c)).alias(c) for c in columns]
+    sums = subsets.groupBy(*chosen).agg(F.sum("ads").alias("ads"), F.sum("fake_ads").alias("fake_ads"))
+    found = sums.where((F.col("fake_ads") > 0) & (F.col("fake_ads") * one_in >= total))
     return found.select(*columns, "ads", "fake_ads", (F.col("fake_ads") / F.col("ads")).alias("fake_share"))
