@@ -1,9 +1,7 @@
-"""Text annotation of one ad, as array expressions evaluated inside its row.
+"""Tokens and phrase matches of one ad, as array expressions evaluated inside its row.
 
-Tokens, lemmas, part-of-speech tags and phrase matches are arrays computed
-from the ad's text with Spark's higher-order functions, so annotating a
-corpus needs no shuffle and no Python.  Dictionaries arrive as map columns
-(``lemma_map``, ``lexicon_map``, ``suffix_map``).
+Both are arrays computed with Spark's higher-order functions, so they need no
+Python.  ``operators.phrases.annotate`` looks up lemmas and tags between the two.
 
 Phrase patterns work on runs: maximal stretches of one word class (noun
 ``N`` for tags starting NN, verb ``V`` for VB, adjective ``J`` for JJ,
@@ -37,40 +35,6 @@ def tokens(text: Column) -> Column:
     return F.filter(F.split(letters, _SPACE + "+"), lambda t: t != "")
 
 
-def bucket_of(key: Column) -> Column:
-    """The bucket of a dictionary key: its first character."""
-    return F.substring(key, 1, 1)
-
-
-def lookup(bucketed_map: Column, key: Column) -> Column:
-    """Value of ``key`` in a map of maps keyed by first character; null if absent.
-
-    Spark map lookups scan their keys, so a dictionary split by first
-    character costs a few dozen comparisons per lookup instead of one per
-    entry.
-    """
-    return F.try_element_at(F.try_element_at(bucketed_map, bucket_of(key)), key)
-
-
-def lemmas(tokens_col: Column, lemma_map: Column) -> Column:
-    """Each token's lemma from the (bucketed) dictionary; unknown tokens pass through."""
-    return F.transform(tokens_col, lambda t: F.coalesce(lookup(lemma_map, t), t))
-
-
-def tags(lemmas_col: Column, lexicon_map: Column, suffix_map: Column, max_suffix: int,
-         default: str = DEFAULT_TAG) -> Column:
-    """Lexicon tag (bucketed map), else the longest matching suffix's tag, else ``default``."""
-
-    def tag_of(word):
-        by_suffix = [
-            F.when(F.length(word) >= k, F.try_element_at(suffix_map, F.substring(word, -k, k)))
-            for k in range(max_suffix, 0, -1)
-        ]
-        return F.coalesce(lookup(lexicon_map, word), *by_suffix, F.lit(default))
-
-    return F.transform(lemmas_col, tag_of)
-
-
 def _word_class(tag):
     return (
         F.when(tag.startswith("NN"), "N")

@@ -1,8 +1,7 @@
 """Phrase extraction and phrase statistics over a corpus of ads.
 
-Annotation (tokens, lemmas, tags, phrase matches) happens inside each ad's
-row, with the fixed-size dictionaries turned into map columns once per
-query.  Corpus statistics are aggregations over exploded phrases: per-ad
+Annotation looks each token up in the dictionary tables and gathers an ad's
+tokens again; phrases are then matched inside each ad's row.  Corpus statistics are aggregations over exploded phrases: per-ad
 term counts first (collapsed map-side, since all of an ad's phrases sit in
 one row), then per-phrase document and term counts.
 """
@@ -15,114 +14,46 @@ from pyspark.sql import functions as F
 from adsieve.functions import phrases as ph
 from adsieve.sources.tables import stored
 
-# Largest dictionary turned into an in-row map.
-DICTIONARY_LIMIT = 200_000
 VOCAB_SIZE = 262_144
 MIN_DOC_FREQ = 5
 TOP_PHRASES = 50
 TOP_PER_AD = 5
 
 
-def dictionary_map(df: DataFrame, key: str, value: str, limit: int = DICTIONARY_LIMIT) -> Column:
-    """A dictionary table as one map value, computed once as a scalar subquery.
-
-    The table's size is checked first: the map travels with every task, so
-    only bounded dictionaries may take this path.
-    """
-    _check_size(df, limit)
-    return df.select(F.map_from_entries(F.collect_list(F.struct(F.col(key), F.col(value))))).scalar()
-
-
-def bucketed_map(df: DataFrame, key: str, value: str, limit: int = DICTIONARY_LIMIT) -> Column:
-    """A dictionary as a map from first character to a map of its entries.
-
-    Looked up with ``phrases.lookup``; computed once as a scalar subquery
-    after the same size check as ``dictionary_map``.
-    """
-    _check_size(df, limit)
-    inner = (
-        df.groupBy(ph.bucket_of(F.col(key)).alias("_b"))
-        .agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), F.col(value)))).alias("_m"))
-    )
-    return inner.select(F.map_from_entries(F.collect_list(F.struct("_b", "_m")))).scalar()
-
-
-def _check_size(df: DataFrame, limit: int) -> None:
-    if df.limit(limit + 1).count() > limit:
-        raise ValueError(f"dictionary has more than {limit} entries; join it as a table instead")
-
-
-def longest_suffix(suffixes: DataFrame, column: str = "suffix") -> int:
-    return suffixes.agg(F.max(F.length(column))).first()[0] or 0
-
-
-def annotate(ads: DataFrame, lemma_map: Column, lexicon_map: Column, suffix_map: Column, max_suffix: int,
-             text: str = "full_description") -> DataFrame:
+def annotate(ads: DataFrame, lemma_forms: DataFrame, pos_lexicon: DataFrame, pos_suffixes: DataFrame,
+             text: str = "full_description", key: str = "posting_id") -> DataFrame:
     """Adds tokens, lemmas, tags and phrase matches to each ad row.
 
-    ``lemma_map`` and ``lexicon_map`` are bucketed maps (``bucketed_map``);
-    ``suffix_map`` is a plain map of suffix to tag.
-    """
-    d = ads.withColumns({"_lm": lemma_map, "_xm": lexicon_map, "_sm": suffix_map})
-    d = d.withColumn("tokens", ph.tokens(F.col(text)))
-    d = d.withColumn("lemmas", ph.lemmas(F.col("tokens"), F.col("_lm")))
-    d = d.withColumn("tags", ph.tags(F.col("lemmas"), F.col("_xm"), F.col("_sm"), max_suffix))
-    d = ph.add_phrase_matches(d.drop("_lm", "_xm", "_sm"))
-    return d
-
-
-def fits_in_row(df: DataFrame, limit: int = DICTIONARY_LIMIT) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
-def annotate_with_tables(ads: DataFrame, lemma_forms: DataFrame, pos_lexicon: DataFrame,
-                         pos_suffixes: DataFrame, text: str = "full_description",
-                         limit: int = DICTIONARY_LIMIT) -> DataFrame:
-    """Annotation with dictionaries as in-row maps, or by joins when one is too large."""
-    small = all(fits_in_row(d, limit) for d in (lemma_forms, pos_lexicon, pos_suffixes))
-    if not small:
-        return annotate_by_joins(ads, lemma_forms, pos_lexicon, pos_suffixes, text)
-    return annotate(
-        ads,
-        bucketed_map(lemma_forms, "form", "lemma", limit),
-        bucketed_map(pos_lexicon, "word", "tag", limit),
-        dictionary_map(pos_suffixes, "suffix", "tag", limit),
-        longest_suffix(pos_suffixes),
-        text,
-    )
+    Each token gets its dictionary lemma (or stays itself), and the lemma its
+    tag: the lexicon's, else that of its longest known ending, else ``NN``.
+    The dictionaries are joined as tables, so they can have any size; Spark
+    sends small ones to the tasks and shuffles for large ones.
 
-
-def annotate_by_joins(ads: DataFrame, lemma_forms: DataFrame, pos_lexicon: DataFrame, pos_suffixes: DataFrame,
-                      text: str = "full_description") -> DataFrame:
-    """The same annotation for dictionaries of any size, as joins over token rows.
-
-    Tokens are exploded (no shuffle), looked up by equi-joins (broadcast
-    when a dictionary's size allows, shuffled otherwise), and gathered back
-    into per-ad arrays ordered by position: one shuffle of the tokens.
+    Rows with an equal ``key`` must have equal texts, which are then looked up
+    once.  Ads that are already partitioned by ``key`` are not shuffled.
     """
-    with_tokens = ads.withColumn("tokens", ph.tokens(F.col(text)))
-    rows = with_tokens.select("posting_id", F.posexplode_outer("tokens").alias("pos", "token"))
+    texts = ads.select(key, text).dropDuplicates([key])
+    rows = texts.select(key, F.posexplode_outer(ph.tokens(F.col(text))).alias("pos", "token"))
     forms = lemma_forms.select(F.col("form").alias("token"), F.col("lemma").alias("_lemma"))
     rows = rows.join(forms, "token", "left").withColumn("lemma", F.coalesce("_lemma", "token"))
     words = pos_lexicon.select(F.col("word").alias("lemma"), F.col("tag").alias("_word_tag"))
     rows = rows.join(words, "lemma", "left")
-    max_suffix = longest_suffix(pos_suffixes)
-    for k in range(max_suffix, 0, -1):
-        sfx = pos_suffixes.where(F.length("suffix") == k).select(
-            F.col("suffix").alias(f"_s{k}"), F.col("tag").alias(f"_t{k}")
-        )
-        cond = F.when(F.length("lemma") >= k, F.substring("lemma", -k, k))
-        rows = rows.withColumn(f"_k{k}", cond).join(sfx, F.col(f"_k{k}") == F.col(f"_s{k}"), "left")
-    tag = F.coalesce(F.col("_word_tag"), *(F.col(f"_t{k}") for k in range(max_suffix, 0, -1)), F.lit(ph.DEFAULT_TAG))
-    entries = F.when(F.col("token").isNotNull(), F.struct("pos", "token", "lemma", tag.alias("tag")))
-    gathered = rows.groupBy("posting_id").agg(F.array_sort(F.collect_list(entries)).alias("_t"))
-    arrays = gathered.select(
-        "posting_id",
-        F.transform("_t", lambda x: x["lemma"]).alias("lemmas"),
-        F.transform("_t", lambda x: x["tag"]).alias("tags"),
-    )
-    annotated = with_tokens.join(arrays, "posting_id", "left")
-    return ph.add_phrase_matches(annotated)
+    lengths = suffix_lengths(pos_suffixes)
+    for k in lengths:
+        endings = pos_suffixes.where(F.length("suffix") == k).select(
+            F.col("suffix").alias(f"_s{k}"), F.col("tag").alias(f"_t{k}"))
+        rows = rows.join(endings, F.substring("lemma", -k, k) == F.col(f"_s{k}"), "left")
+    tag = F.coalesce("_word_tag", *(f"_t{k}" for k in lengths), F.lit(ph.DEFAULT_TAG))
+    entry = F.when(F.col("token").isNotNull(), F.struct("pos", "token", "lemma", tag.alias("tag")))
+    found = rows.groupBy(key).agg(F.array_sort(F.collect_list(entry)).alias("_words"))
+    found = found.select(key, *(F.col(f"_words.{part}").alias(f"{part}s") for part in ("token", "lemma", "tag")))
+    return ph.add_phrase_matches(ads.join(found, key, "left"))
+
+
+def suffix_lengths(pos_suffixes: DataFrame) -> list[int]:
+    """The lengths that endings have, longest first: at most as many as a word has letters."""
+    lengths = pos_suffixes.select(F.length("suffix").alias("n")).where("n > 0").distinct()
+    return sorted((r["n"] for r in lengths.collect()), reverse=True)
 
 
 def explode_elements(df: DataFrame, array: Column, keep=("posting_id",), name: str = "_e",

@@ -70,6 +70,24 @@ def exclude_offenders(batch: DataFrame, offenders: DataFrame) -> DataFrame:
     return kept.drop("_company")
 
 
+def screening_outcomes(scored: DataFrame, registry: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """blocked, predicted_fake, fake_ads, real_ads: what blocking and the model each make of labelled ads.
+
+    ``scored`` has ``company_profile``, ``label`` and ``prediction``, also for
+    ads of companies that ``registry`` counts above ``threshold``.  All four
+    combinations have a row.
+    """
+    known = registry_rows(registry).where(F.col("fake_ads") > threshold)
+    known = known.select(F.col("company_profile").alias("_company"), F.lit(True).alias("_known"))
+    judged = with_company(scored, out="_company").join(known, "_company", "left").select(
+        F.col("_known").isNotNull().alias("blocked"), (F.col("prediction") == 1.0).alias("predicted_fake"), "label")
+    combinations = scored.sparkSession.range(4).select(
+        (F.col("id") >= 2).alias("blocked"), (F.col("id") % 2 == 1).alias("predicted_fake"),
+        F.lit(None).cast("double").alias("label"))
+    return judged.unionByName(combinations).groupBy("blocked", "predicted_fake").agg(
+        F.count_if(F.col("label") == 1.0).alias("fake_ads"), F.count_if(F.col("label") == 0.0).alias("real_ads"))
+
+
 def bump_offenders(offenders: DataFrame) -> DataFrame:
     """Each offender's registry value plus one, however many ads it sent."""
     return offenders.select("company_profile", (F.col("fake_ads") + 1).alias("fake_ads"))

@@ -24,7 +24,7 @@ def ad_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annotated_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pp.annotate_with_tables(
+    return pp.annotate(
         ad_texts(spark, data_dir),
         read_table(spark, data_dir, "lemma_forms"),
         read_table(spark, data_dir, "pos_lexicon"),
@@ -119,7 +119,7 @@ def phrase_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionaries = [read_table(spark, data_dir, name) for name in ("lemma_forms", "pos_lexicon", "pos_suffixes")]
 
     def lists(ads: DataFrame, arriving: bool, fake: Column) -> DataFrame:
-        found = pp.annotate_with_tables(ads.select("posting_id", "full_description", fake.alias("fake")), *dictionaries)
+        found = pp.annotate(ads.select("posting_id", "full_description", fake.alias("fake")), *dictionaries)
         return found.select(F.lit(arriving).alias("arriving"), "fake", pp.ph.phrase_list(F.col("matches")).alias("phrases"))
 
     both = lists(history, False, F.col("fraudulent") == "t").unionByName(lists(latest, True, F.lit(False)))

@@ -115,7 +115,7 @@ def test_tagging_prefers_lexicon_then_longest_suffix(spark):
     lex = spark.createDataFrame([("build", "VB")], "word string, tag string")
     suf = spark.createDataFrame([("able", "JJ"), ("ble", "XX"), ("ly", "RB")], "suffix string, tag string")
     df = spark.createDataFrame([(1, "teams build capable humbly ble zzz")], "posting_id long, full_description string")
-    r = pp.annotate_with_tables(df, lem, lex, suf).first()
+    r = pp.annotate(df, lem, lex, suf).first()
     assert r.lemmas == ["team", "build", "capable", "humbly", "ble", "zzz"]
     assert r.tags == ["NN", "VB", "JJ", "RB", "XX", "NN"]
 
@@ -206,16 +206,19 @@ def test_upsert_replaces_and_inserts(spark):
     assert sorted(twice.collect()) == sorted(once.collect())
 
 
-def test_join_path_equals_map_path(spark, sf0001):
-    from adsieve.plans import text
-    from adsieve.sources.tables import read_table
+def test_large_dictionaries_and_repeated_texts(spark):
+    def entries(kind):
+        word = F.concat(F.lit("w"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
+        return spark.range(250_000).select(word.alias(kind[0]), F.lit(kind[1]).alias(kind[2]))
 
-    ads = text.ad_texts(spark, sf0001)
-    tables = [read_table(spark, sf0001, t) for t in ("lemma_forms", "pos_lexicon", "pos_suffixes")]
-    by_maps = pp.annotate_with_tables(ads, *tables)
-    by_joins = pp.annotate_with_tables(ads, *tables, limit=5)
-    cols = ["posting_id", "tokens", "lemmas", "tags", "matches"]
-    assert sorted(by_maps.select(*cols).collect()) == sorted(by_joins.select(*cols).collect())
+    lexicon, endings = entries(("word", "VB", "tag")), entries(("suffix", "JJ", "tag"))
+    forms = entries(("form", "wb", "lemma"))
+    ads = spark.createDataFrame([(1, "Wbc zwc zz", "a"), (1, "Wbc zwc zz", "b"), (2, "", "c"), (3, None, "d")],
+                                "posting_id long, full_description string, extra string")
+    rows = {r.extra: r for r in pp.annotate(ads, forms, lexicon, endings).collect()}
+    assert rows["a"].lemmas == rows["b"].lemmas == ["wb", "zwc", "zz"]
+    assert rows["a"].tags == rows["b"].tags == ["VB", "JJ", "NN"]
+    assert rows["c"].tokens == rows["d"].tokens == []
 
 
 def test_distributed_ranking_equals_window_ranking(spark, scratch_dir):
