@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 from adsieve.llm.batches import map_batches, stored, utf8
 from adsieve.llm.tally import tally
 
-#: Lengths of the n-grams in bytes, and the size of the table they are hashed to.
-ORDERS, BUCKETS = (3, 4, 5), 1 << 20
+#: Lengths of the n-grams in bytes, and the size of the table they are hashed to.  Seven bytes hold the
+#: start of a word with the blank before it, which tells it from the same letters inside a longer word.
+ORDERS, BUCKETS = (3, 5, 7), 1 << 20
+#: ASCII letters in lower case, digits and all other bytes above ASCII stay; marks and white space are blanks.
+PLAIN = bytes(c if c >= 128 or chr(c) in ascii_letters + digits else 32 for c in range(256)).lower()
 SEGMENT = 1 << 19
 #: Log ratio below which an n-gram says too little of the label to be a feature.
 LEAST_RATIO = 1.0
@@ -27,11 +31,11 @@ LEAST_RATIO = 1.0
 
 def _segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bytes of neighbouring texts with blanks between them, and where each text starts; long texts span several segments."""
-    edge = b"\0" * max(ORDERS)
+    edge = b" " * max(ORDERS)
     parts, rows, size = [], [], 0
     for row, text in enumerate(texts):
         for k in range(0, max(1, len(text)), SEGMENT):
-            parts.append((b"" if k else edge) + text[max(0, k - max(ORDERS) + 1):k + SEGMENT].lower())
+            parts.append((b"" if k else edge) + text[max(0, k - max(ORDERS) + 1):k + SEGMENT].translate(PLAIN))
             rows.append(row)
             size += len(parts[-1])
             if size >= SEGMENT:
@@ -47,7 +51,7 @@ def _joined(parts: list[bytes], rows: list[int], edge: bytes) -> tuple[np.ndarra
 
 
 def grams(texts: list[bytes], keep: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``(row, bucket)`` of the n-grams in each text, A-Z lower-cased; with ``keep`` only buckets where it is true.
+    """``(row, bucket)`` of the n-grams in each text, without case and marks; with ``keep`` only buckets where it is true.
 
     An n-gram is given once for each text and segment.
     """
@@ -101,11 +105,12 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 
     At most ``max_rows`` rows of each label are used, spread by a hash of their
     id; the ``features`` n-grams that tell the labels apart most surely get a weight.  Null
-    labels and ids are left out.  Without rows of both labels every text gets the same low score.
+    labels and ids, and ids that carry both labels, are left out.  Without rows of both labels every text gets the same low score.
     """
     known = labels.select(labels[doc_id].alias("_id"), labels[label].cast("int").alias("_label")).where("_id is not null and _label in (0, 1)")
-    picked = [known.where(F.col("_label") == k).orderBy(F.xxhash64("_id"), "_id").limit(max_rows) for k in (0, 1)]
-    picked = picked[0].union(picked[1]).dropDuplicates(["_id"])
+    sure = known.groupBy("_id").agg(F.min("_label").alias("_label"), F.max("_label").alias("_most")).where("_label = _most").drop("_most")
+    picked = [sure.where(F.col("_label") == k).orderBy(F.xxhash64("_id"), "_id").limit(max_rows) for k in (0, 1)]
+    picked = picked[0].union(picked[1])
     sample = stored(docs.select(docs[doc_id].alias("_id"), utf8(docs, text).alias("_text")).join(F.broadcast(picked), "_id").select("_label", "_text"), "labelled-texts")
 
     def count(batch: pa.RecordBatch, own: np.ndarray) -> None:
@@ -120,9 +125,9 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
         return Model(np.zeros(BUCKETS), -2.0)
     shares = (counts + 1) / (np.array([[clean], [toxic]]) + 2)
     ratio = np.log(shares[1] / shares[0])
-    sure = np.abs(shares[1] - shares[0]) / np.sqrt(shares[0] * (1 - np.minimum(shares[0], 0.999)) / clean + shares[1] * (1 - np.minimum(shares[1], 0.999)) / toxic)
-    sure[np.abs(ratio) < LEAST_RATIO] = 0
-    chosen = np.sort(np.argsort(-sure, kind="stable")[:features])
+    surety = np.abs(shares[1] - shares[0]) / np.sqrt(shares[0] * (1 - np.minimum(shares[0], 0.999)) / clean + shares[1] * (1 - np.minimum(shares[1], 0.999)) / toxic)
+    surety[np.abs(ratio) < LEAST_RATIO] = 0
+    chosen = np.sort(np.argsort(-surety, kind="stable")[:features])
     kept = np.zeros(BUCKETS, dtype=bool)
     kept[chosen] = True
 
@@ -153,7 +158,10 @@ def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
 
 
 def drop_toxic(docs: DataFrame, model: Model, text: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns.
+
+    Null and empty texts score as texts without known n-grams; each of several equal rows is judged alike.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [(t or "").encode("utf-8") for t in batch.column(batch.schema.get_field_index(text)).to_pylist()]
