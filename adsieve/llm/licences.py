@@ -26,6 +26,9 @@ NOTICES = (
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
@@ -36,6 +39,8 @@ NOTICES = (
 )
 #: Words of a match that counts for a chain, words that may lie between two matches, and the part of a notice a span must cover.
 LONG, GAP, COVERED = 3, 8, 0.7
+#: Words that make another licence of a notice: no chain skips them, neither in the text nor in the notice.
+CHANGES = frozenset(b"affero commercial derivatives lesser library noncommercial noderivatives noderivs nonprofit not sharealike".split())
 #: Words of a licence text that are a span whatever part of it they cover.
 PASSAGE = 20
 _KEPT = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -97,10 +102,13 @@ class Scanner:
 
     def __init__(self, phrases: dict[str, str], notices: tuple[tuple[str, str], ...]) -> None:
         texts = [words(t.encode()) for t in (*phrases, *(n for _, n in notices))]
+        self.texts = texts
         self.labels = [*phrases.values(), *(label for label, _ in notices)]
         self.number = {w: k + 1 for k, w in enumerate(dict.fromkeys(w for t in texts for w in t))}
         coded = [[self.number[w] for w in t] for t in texts]
         self.sizes, self.known = [len(t) for t in texts], len(phrases)
+        # Runs of known words below this size hold neither a phrase nor a long match.
+        self.shortest = min([LONG, *(n for n in self.sizes[:self.known] if n)])
         self.automaton = Automaton(coded)
         # The phrases that end with the longest passage of a state.
         self.ends: list[list[int]] = []
@@ -108,7 +116,7 @@ class Scanner:
         for places, length in zip(self.automaton.places, self.automaton.length):
             number, end = next(iter(places.items()), (0, 0))
             passage = coded[number][end - min(length, longest):end]
-            self.ends.append([k for k in range(self.known) if length >= self.sizes[k] and passage[-self.sizes[k]:] == coded[k]])
+            self.ends.append([k for k in range(self.known) if length >= self.sizes[k] > 0 and passage[-self.sizes[k]:] == coded[k]])
 
     def scan(self, text: bytes) -> tuple[int, list[tuple[str, int, int]], list[tuple[str, int, int, float]]]:
         """Number of words, phrases as ``(label, start, end)``, and covered notices with the share covered."""
@@ -116,7 +124,7 @@ class Scanner:
         codes = np.fromiter((self.number.get(w, 0) for w in found), np.int64, len(found))
         edges = np.flatnonzero(np.diff(np.concatenate(([0], codes > 0, [0]))))
         phrases, matches = [], []
-        for start, end in edges.reshape(-1, 2)[np.diff(edges.reshape(-1, 2), axis=1)[:, 0] > 1].tolist():
+        for start, end in edges.reshape(-1, 2)[np.diff(edges.reshape(-1, 2), axis=1)[:, 0] >= self.shortest].tolist():
             state = size = 0
             for at, word in enumerate(codes[start:end].tolist(), start):
                 before = (state, size)
@@ -129,9 +137,9 @@ class Scanner:
                 phrases += [(self.labels[k], at + 1 - self.sizes[k], at + 1) for k in self.ends[state] if size >= self.sizes[k]]
             if size >= LONG:
                 matches.append((end, state, size))
-        return len(found), phrases, self._chains(matches)
+        return len(found), phrases, self._chains(found, matches)
 
-    def _chains(self, matches: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
+    def _chains(self, found: list[bytes], matches: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
         """Join matches that go on in the same notice; each is ``(end, state, size)``."""
         chains: dict[int, list[list[int]]] = {}
         for end, state, size in matches:
@@ -140,7 +148,8 @@ class Scanner:
                     continue
                 own = chains.setdefault(number, [])
                 last = own[-1] if own else None  # start and end in the text, place in the notice, words covered
-                if last and 0 <= end - size - last[1] <= GAP and place > last[2]:
+                near = last and 0 <= end - size - last[1] <= GAP and place > last[2]
+                if near and CHANGES.isdisjoint(found[last[1]:end - size]) and CHANGES.isdisjoint(self.texts[number][last[2]:place - size]):
                     own[-1] = [last[0], end, place, last[3] + min(size, place - last[2])]
                 else:
                     own.append([end - size, end, place, size])

@@ -206,6 +206,33 @@ def test_parts_of_licence_texts_are_found(spark):
     assert ("mit", 1, 1 + len(licences.words(texts["mit"].encode())), 1.0) in [tuple(n) for n in got[5]]
 
 
+def test_words_that_change_a_licence_are_not_skipped():
+    scanner = licences.Scanner(licences.PHRASES, licences.NOTICES)
+    named = lambda text: {label for label, *_ in scanner.scan(text.encode())[2]}
+    work = "This work is licensed under a Creative Commons {} 4.0 International License."
+    for label, name in (("cc-by", "Attribution"), ("cc-by-nc", "Attribution-NonCommercial"), ("cc-by-nd", "Attribution-NoDerivatives"), ("cc-by-sa", "Attribution-ShareAlike")):
+        assert named(work.format(name)) == {label}
+    assert "cc-by" in named(work.format("(CC) Attribution"))
+    assert not named("This work is licensed under the GNU Lesser General Public License, version 3")
+
+
+def test_phrases_of_one_word_are_found():
+    scanner = licences.Scanner({"copyleft": "free", "cc by": "cc-by"}, ())
+    assert scanner.scan(b"a copyleft, cc by copyleft by")[1] == [("free", 1, 2), ("cc-by", 2, 4), ("free", 4, 5)]
+
+
+def test_toxic_word_starts_count_and_marks_do_not(spark):
+    # Made-up words: "grobnik..." marks a text, the same letters inside a word do not.
+    draw = random.Random(8)
+    ends = ["".join(draw.choices("aeioulmnrst", k=5)) for _ in range(400)]
+    rows = [(k, " ".join([*draw.choices(WORDS, k=40), f"({'GROBNIK' + draw.choice(ends) if k % 4 == 0 else draw.choice(ends) + 'grobnik'})!"]), int(k % 4 == 0)) for k in range(1_000)]
+    table = spark.createDataFrame([*rows, (2_000, "grobnik", 0), (2_000, "grobnik", 1)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(table, table.where("doc_id % 5 > 0"))
+    held = [(text, label) for k, text, label in rows if k % 5 == 0]
+    right = (model.scores([text.encode() for text, _ in held]) >= 0.5) == np.array([label == 1 for _, label in held])
+    assert right.mean() >= 0.98
+
+
 def test_toxic_texts_are_told_apart(spark):
     draw = random.Random(6)
     rows = [(k, " ".join([*draw.choices(WORDS, k=60), *(["grobnik"] if k % 4 == 0 else [])]), int(k % 4 == 0)) for k in range(600)]
@@ -229,6 +256,43 @@ def test_url_rules_and_reputation(spark):
     assert got[68].rule is None and got[68].verdict == "block"
 
 
+def plain_reputation(outcomes, levels, strength=10.0):
+    """Posterior mean and weight of each host from ``{host: (judged, blocked)}`` and ``{host: (suffix, domain, host)}``."""
+    judged, blocked = (sum(o[k] for o in outcomes.values()) for k in (0, 1))
+    above, sizes = {None: (blocked + 0.5) / (judged + 1)}, {}
+    for level in range(3):
+        groups = {}
+        for host, (n, bad) in outcomes.items():
+            own = groups.setdefault(levels[host][level], [0, 0, levels[host][level - 1] if level else None])
+            own[0], own[1] = own[0] + n, own[1] + bad
+        known = [(n, bad, above[up]) for n, bad, up in groups.values() if n]
+        chance = sum(m * (1 - m) for _, _, m in known)
+        excess = sum((bad / n - m) ** 2 - m * (1 - m) / n for n, bad, m in known)
+        weight = min(strength, max(1.0, chance / max(excess, 1e-9))) if known else strength
+        sizes = {g: n + weight for g, (n, _, _) in groups.items()}
+        above = {g: (bad + weight * above[up]) / (n + weight) for g, (n, bad, up) in groups.items()}
+    return {host: (above[host], sizes[host]) for host in outcomes}
+
+
+def test_reputation_matches_a_plain_version(spark):
+    draw = random.Random(3)
+    levels = {h: (s, d, h) for h, s, d in [("a.x.co.uk", "co.uk", "x.co.uk"), ("b.x.co.uk", "co.uk", "x.co.uk"), ("y.co.uk", "co.uk", "y.co.uk"), ("www.disco.uk", "uk", "disco.uk"), ("p.q.net", "net", "q.net"), ("q.net", "net", "q.net"), ("localhost", "localhost", "localhost")]}
+    rules = {f"{tld}/{path}/": verdict for tld in ("uk", "net", "localhost") for path, verdict in (("ok", "allow"), ("bad", "block"))}
+    shares = dict(zip(levels, (0.9, 0.7, 0.1, 0.2, 0.1, 0.0, 0.5)))
+    rows = [(h, "free" if draw.random() < 0.3 else "bad" if draw.random() < shares[h] else "ok") for h in levels for _ in range(draw.randint(20, 90))]
+    got = hosts.judge(spark.createDataFrame([(k, f"http://{h}/{p}/") for k, (h, p) in enumerate(rows)], "page_id long, url string"), rules).collect()
+    outcomes = {h: (sum(x == h and p != "free" for x, p in rows), rows.count((h, "bad"))) for h in levels}
+    usual = (sum(b for _, b in outcomes.values()) + 0.5) / (sum(n for n, _ in outcomes.values()) + 1)
+    want = plain_reputation(outcomes, levels)
+    assert len(got) == len(rows)
+    for r in got:
+        mean, size = want[r.host]
+        bound = max(0.0, mean - 1.645 * math.sqrt(mean * (1 - mean) / (size + 1)))
+        assert (r.blocked_share, r.lower_bound) == (pytest.approx(mean), pytest.approx(bound))
+        assert r.verdict == {"ok": "allow", "bad": "block"}.get(rows[r.page_id][1], "block" if bound > usual else "allow")
+    assert {r.verdict for r in got if r.rule is None} == {"allow", "block"}
+
+
 def test_language_model_counts_and_totals(docs):
     learn = F.col("doc_id") % 5 != 0
     got = interpolation.score(docs, learn, F.col("doc_id") % 5 == 1).collect()
