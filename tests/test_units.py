@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from collections import Counter
 
 import pytest
@@ -288,3 +290,21 @@ def test_blocked_share_numbers_files_by_time_then_name(spark):
     blocked = spark.createDataFrame([("a",)], "file_name string")
     got = sorted(tuple(r) for r in blocked_share(records, blocked).collect())
     assert got == [(0, "c", 0, 1, 0, 0.0), (1, "a", 1, 2, 1, 0.5), (2, "b", 1, 1, 0, 0.0)]
+
+
+def test_partitions_follow_the_size_of_what_is_read(spark, scratch_dir):
+    from adsieve.operators.partitioning import cpu_partitions, estimated_bytes
+
+    path = os.path.join(scratch_dir, "long-texts")
+    spark.range(200).selectExpr("id", "repeat(sha2(cast(id as string), 512), 50) as text", "id as a", "id as b").coalesce(1).write.option("compression", "none").option("parquet.enable.dictionary", "false").parquet(path)
+    size = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.endswith(".parquet"))
+    texts = spark.read.parquet(path).select("id", "text")
+    assert estimated_bytes(texts) >= size
+    assert cpu_partitions(texts, target_bytes=size // 10, floor=1) >= 10
+
+
+def test_a_long_run_of_one_word_class_is_one_phrase(spark):
+    from adsieve.functions.phrases import add_phrase_matches
+
+    rows = spark.sql("select array_repeat('word', 50000) lemmas, array_repeat('NN', 50000) tags union all select array_repeat('go', 50000), array_repeat('VB', 50000)")
+    assert sorted(r[0] for r in add_phrase_matches(rows).selectExpr("size(matches)").collect()) == [0, 50001]
