@@ -115,7 +115,7 @@ def phrase_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, "postings").where(F.col("fraudulent").isin("t", "f"))
     history = dedupe_postings(spread(history.select("posting_id", "fraudulent", text), "posting_id"))
     arrivals = read_table(spark, data_dir, "arrivals").select("posting_id", *ORDER, text)
-    latest = latest_versions(arrivals, carry=("full_description",))
+    latest = latest_versions(spread(arrivals, "posting_id"), carry=("full_description",))
     dictionaries = [read_table(spark, data_dir, name) for name in ("lemma_forms", "pos_lexicon", "pos_suffixes")]
 
     def lists(ads: DataFrame, arriving: bool, fake: Column) -> DataFrame:
