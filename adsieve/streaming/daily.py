@@ -1,60 +1,44 @@
 """Ads per day of posting and how many carry spam wording, kept current as records arrive.
 
-An ad counts once, by its first record.  The state of the stream holds that record's day for each ad, without a time limit,
-so no ad comes too late.  If a record turns up that precedes the one counted, the old day is taken back
-and the new one added.  What a batch leaves behind is one row for each day it touched.
+An ad counts once, by its first record.  A batch leaves behind the first record that it holds of each ad, and the first of
+those counts, so no ad comes too late, a record that precedes the one counted takes its place, and the stream needs no state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from adsieve.functions import text as tx
 from adsieve.sources import snapshots
 from adsieve.streaming.source import start
 
-CHANGE = "day date, ads bigint, spam_ads bigint"
-#: What is known of an ad: the place of its first record in order, its day and whether it has spam wording.
-FIRST = "seen bigint, file_name string, record_no int, day date, spam int"
+#: An ad's first record: its place in the order of arrival, its day and whether it has spam wording.
+FIRST = "posting_id bigint, first struct<seen: bigint, file_name: string, record_no: int, day: date, spam: int>"
 
 
-def _first_record(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the days when an ad's first record becomes known, or an earlier one does."""
-    old = state.get if state.exists else None
-    best = old
-    for frame in frames:
-        for row in frame[["seen", "file_name", "record_no", "day", "spam"]].itertuples(index=False, name=None):
-            best = row if best is None or row[:3] < best[:3] else best
-    if best is not old:
-        state.update(best)
-        changes = [(best[3], 1, best[4])] + ([(old[3], -1, -old[4])] if old is not None else [])
-        yield pd.DataFrame(changes, columns=["day", "ads", "spam_ads"])
+def _first_records(records: DataFrame) -> DataFrame:
+    return records.groupBy("posting_id").agg(F.min("first").alias("first"))
 
 
 def count_days(records: DataFrame, out_root: str, checkpoint: str, available_now: bool = True, seconds: int = 100):
     """Follow a stream of ``posting_id, file_name, file_time, record_no, posted_at`` and the ad's texts.
 
-    The texts stay where they are read; only places, days and flags meet the state.
+    The texts stay where they are read; only places, days and flags are shuffled and written.
     """
-    told = records.select(
-        "posting_id", F.unix_micros("file_time").alias("seen"), "file_name", "record_no",
+    first = F.struct(
+        F.unix_micros("file_time").alias("seen"), "file_name", "record_no",
         F.to_date("posted_at").alias("day"), tx.spam_flag(tx.joined_text()).alias("spam"))
-    changes = told.groupBy("posting_id").applyInPandasWithState(_first_record, CHANGE, FIRST, "update", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        snapshots.write(batch.groupBy("day").agg(F.sum("ads").alias("ads"), F.sum("spam_ads").alias("spam_ads")), f"{out_root}/days", batch_id)
+        snapshots.write(_first_records(batch), f"{out_root}/first", batch_id)
 
-    return start(changes, handle, checkpoint, available_now, seconds, mode="update")
+    return start(records.select("posting_id", first.alias("first")), handle, checkpoint, available_now, seconds)
 
 
 def spam_share(spark: SparkSession, out_root: str) -> DataFrame:
     """``(day, ads, spam_ads, spam_share)`` so far; ads without a day share a row."""
-    changes = snapshots.read_all(spark, f"{out_root}/days")
-    changes = spark.createDataFrame([], CHANGE) if changes is None else changes
-    days = changes.groupBy("day").agg(F.sum("ads").alias("ads"), F.sum("spam_ads").alias("spam_ads")).where("ads > 0")
+    found = snapshots.read_all(spark, f"{out_root}/first", FIRST)
+    found = spark.createDataFrame([], FIRST) if found is None else found
+    days = _first_records(found).groupBy("first.day").agg(F.count(F.lit(1)).alias("ads"), F.sum("first.spam").cast("bigint").alias("spam_ads"))
     return days.withColumn("spam_share", F.col("spam_ads") / F.col("ads"))

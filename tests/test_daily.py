@@ -29,3 +29,4 @@ def test_late_and_repeated_records_correct_the_days(spark, scratch_dir):
             daily.count_days(stream, out, checkpoint).awaitTermination()
         got = Counter((r.day, r.ads, r.spam_ads) for r in daily.spam_share(spark, out).collect())
         assert got == Counter(want)
+    assert not os.path.exists(os.path.join(checkpoint, "state"))  # nothing is kept for each ad between batches
