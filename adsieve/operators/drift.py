@@ -55,7 +55,9 @@ def count_places(values: DataFrame, cuts: DataFrame, *keys: str) -> DataFrame:
     """
     # ``cuts`` has a row for each feature, of at most CUTS + 1 numbers.
     rows = _long(values, "value", *keys).join(F.broadcast(cuts.select("feature", "cuts")), "feature", "left")
-    place = F.aggregate("cuts", F.lit(0), lambda at, cut: at + (cut < F.col("value")).cast("int") + (cut <= F.col("value")).cast("int"))
+    # The cuts are in order: where a value comes to stand among them tells how many are less.
+    less = F.array_position(F.sort_array(F.array_append("cuts", F.col("value"))), F.col("value")) - 1
+    place = (2 * less + F.array_contains("cuts", F.col("value")).cast("int")).cast("int")
     return rows.groupBy(*keys, "feature", F.coalesce(place, F.lit(0)).alias("place")).agg(F.count(F.lit(1)).alias("records"))
 
 
